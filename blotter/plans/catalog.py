@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter import rules
 from blotter.operators import clean as clean_ops
+from blotter.operators import explore as eda
+from blotter.operators import profile as prof
 from blotter.operators import reports as rep
 from blotter.operators import star as star_ops
 from blotter.sources import tables
@@ -215,3 +217,103 @@ def export_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.export_geo(star_schema(spark, data_dir))
+
+
+# --- raw-file checks -----------------------------------------------------------------
+
+def raw_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.raw_data_check(raw_incidents(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.column_profile(raw_incidents(spark, data_dir))
+
+
+def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.date_coverage(raw_incidents(spark, data_dir))
+
+
+def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.top_values(raw_incidents(spark, data_dir))
+
+
+def geo_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.geo_coverage(raw_incidents(spark, data_dir))
+
+
+def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.flag_rates(raw_incidents(spark, data_dir))
+
+
+def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.completeness(raw_incidents(spark, data_dir))
+
+
+def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.quality_score(raw_incidents(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.preview_rows(raw_incidents(spark, data_dir))
+
+
+# --- exploratory analysis ------------------------------------------------------------
+
+def descriptive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.descriptive_stats(clean_table(spark, data_dir))
+
+
+def type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.type_distribution(clean_table(spark, data_dir))
+
+
+def arrest_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.arrest_rate_by_type(clean_table(spark, data_dir))
+
+
+def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.severity_distribution(clean_table(spark, data_dir))
+
+
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.monthly_trend(clean_table(spark, data_dir))
+
+
+def weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.weekday_counts(clean_table(spark, data_dir))
+
+
+def hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.hour_counts(clean_table(spark, data_dir))
+
+
+def time_of_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.time_of_day_counts(clean_table(spark, data_dir))
+
+
+def district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.district_counts(clean_table(spark, data_dir))
+
+
+def location_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.location_category_counts(clean_table(spark, data_dir))
+
+
+def geo_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.geo_sample(clean_ops.geo_subset(clean_table(spark, data_dir)))
+
+
+def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.density_grid(clean_ops.geo_subset(clean_table(spark, data_dir)))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.correlation_matrix(clean_table(spark, data_dir))
+
+
+def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.top_correlations(clean_table(spark, data_dir))
+
+
+def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.eda_summary(clean_table(spark, data_dir))
