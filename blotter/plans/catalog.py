@@ -13,12 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import rules
+from blotter.models import classifier as clf
+from blotter.models import forecast as fc
+from blotter.operators import approx
 from blotter.operators import clean as clean_ops
+from blotter.operators import reference_checks as refc
+from blotter.operators import revisions as rev
+from blotter.operators import spatial
 from blotter.operators import explore as eda
 from blotter.operators import profile as prof
 from blotter.operators import reports as rep
 from blotter.operators import star as star_ops
-from blotter.sources import tables
+from blotter.session import scratch_path
+from blotter.sources import export_lines, tables
 
 
 # --- shared stages -----------------------------------------------------------------
@@ -317,3 +324,206 @@ def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda.eda_summary(clean_table(spark, data_dir))
+
+
+# --- models --------------------------------------------------------------------------
+
+def classifier_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clf.classifier_dataset(clean_table(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clf.stratified_split(clf.classifier_dataset(clean_table(spark, data_dir))).select("id", "primary_type", "split")
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = clf.stratified_split(clf.classifier_dataset(clean_table(spark, data_dir)))
+    return clf.standardize_features(split.where("split = 'train'"))
+
+
+def _classifier_run(spark: SparkSession, data_dir: str, features: list[str] = clf.FEATURES, name: str = "type_classifier"):
+    return clf.train_and_predict(clean_table(spark, data_dir), scratch_path(spark, f"models/{name}"), features=features)
+
+
+def train_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row predictions of the crime-type forest, served by the saved and reloaded model."""
+    return _classifier_run(spark, data_dir)[0]
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clf.classification_report(_classifier_run(spark, data_dir)[0])
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    pred = _classifier_run(spark, data_dir)[0]
+    return clf.confusion_matrix(pred, clf.top_types(clean_table(spark, data_dir)))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = _classifier_run(spark, data_dir)[1]
+    return clf.feature_importance(model, clf.FEATURES, spark)
+
+
+def classify_type_without_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same forest without any feature derived from the type (no label leak)."""
+    return _classifier_run(spark, data_dir, clf.SAFE_FEATURES, "type_classifier_safe")[0]
+
+
+def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.daily_counts(clean_table(spark, data_dir))
+
+
+def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_features(fc.daily_counts(clean_table(spark, data_dir)))
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.chronological_split(fc.forecast_features(fc.daily_counts(clean_table(spark, data_dir)))).select("date", "split").orderBy("date")
+
+
+def _forecast_run(spark: SparkSession, data_dir: str):
+    rows = fc.chronological_split(fc.forecast_features(fc.daily_counts(clean_table(spark, data_dir))))
+    return fc.fit_and_predict(rows, model_dir=scratch_path(spark, "models/volume_forecaster"))
+
+
+def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _forecast_run(spark, data_dir)[0]
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.regression_metrics(_forecast_run(spark, data_dir)[0])
+
+
+def forecast_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One booster over all districts' rows; features are computed within each district."""
+    keys = ("district",)
+    clean = clean_table(spark, data_dir).where("district > 0")
+    rows = fc.chronological_split(fc.forecast_features(fc.daily_counts(clean, keys), keys), keys=keys)
+    feats = ["district"] + fc.FEATURES
+    return fc.fit_and_predict(rows, feats, keys, scratch_path(spark, "models/district_forecaster"))[0]
+
+
+def forecast_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-filled daily counts of the star rows with features from earlier days only."""
+    rows = fc.chronological_split(fc.leak_free_features(fc.gap_filled_counts(star_rows(spark, data_dir))))
+    return fc.fit_and_predict(rows, model_dir=scratch_path(spark, "models/honest_forecaster"))[0]
+
+
+# --- hotspots and spatial checks -----------------------------------------------------
+
+def recent_geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.recent_geo_points(clean_ops.geo_subset(clean_table(spark, data_dir)))
+
+
+def detect_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts = spatial.recent_geo_points(clean_ops.geo_subset(clean_table(spark, data_dir)))
+    return spatial.dbscan(pts).select("id", "latitude", "longitude", "severity_level", "cluster")
+
+
+def hotspot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.hotspot_summary(detect_hotspots(spark, data_dir))
+
+
+def hotspot_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.hotspot_noise(detect_hotspots(spark, data_dir))
+
+
+def hotspots_all_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts = spatial.recent_geo_points(clean_ops.geo_subset(clean_table(spark, data_dir)), n=None)
+    return spatial.dbscan(pts).select("id", "latitude", "longitude", "cluster")
+
+
+def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline metrics of the classifier, the forecaster and the hotspot clustering."""
+    from pyspark.sql import functions as F
+
+    rep_ = clf.classification_report(_classifier_run(spark, data_dir)[0])
+    acc = rep_.where("label = 'accuracy'").select(F.lit("accuracy").alias("metric"), F.col("f1").alias("value"))
+    wf1 = rep_.where("label = 'weighted avg'").select(F.lit("weighted_f1").alias("metric"), F.col("f1").alias("value"))
+    cls = acc.unionByName(wf1).select(F.lit("crime_type_classifier").alias("model"), F.lit("random forest").alias("algorithm"), "metric", "value")
+    m = fc.regression_metrics(_forecast_run(spark, data_dir)[0])
+    reg = m.select(F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in ("rmse", "r2", "mape")])))
+    reg = reg.select(F.lit("volume_forecaster").alias("model"), F.lit("gradient boosting").alias("algorithm"), "metric", "value")
+    hn = hotspot_noise(spark, data_dir)
+    hot = hn.select(F.inline(F.array(
+        F.struct(F.lit("clusters").alias("metric"), F.col("clusters").cast("double").alias("value")),
+        F.struct(F.lit("noise_points").alias("metric"), F.col("noise_points").cast("double").alias("value")),
+    )))
+    hot = hot.select(F.lit("hotspot_clustering").alias("model"), F.lit("density clustering").alias("algorithm"), "metric", "value")
+    return cls.unionByName(reg).unionByName(hot)
+
+
+def nearest_beat_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    geo = clean_ops.geo_subset(clean_table(spark, data_dir))
+    return spatial.nearest_beat_assignment(geo, tables.read_police_beats(spark, data_dir))
+
+
+def near_repeat_burglaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = star_rows(spark, data_dir).where("primary_type = 'Burglary' AND has_valid_coords")
+    return spatial.near_repeat_pairs(rows)
+
+
+def offense_code_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refc.offense_code_reconciliation(raw_incidents(spark, data_dir), tables.read_offense_codes(spark, data_dir))
+
+
+def beat_district_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refc.beat_district_consistency(clean_table(spark, data_dir), tables.read_police_beats(spark, data_dir))
+
+
+def beat_incident_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refc.beat_incident_density(star_rows(spark, data_dir), tables.read_police_beats(spark, data_dir))
+
+
+def district_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refc.district_daily_anomalies(star_rows(spark, data_dir))
+
+
+# --- approximate aggregates ----------------------------------------------------------
+
+def approx_distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_blocks(star_rows(spark, data_dir))
+
+
+def approx_daily_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_count_quantiles(rep.daily_district_series(star_schema(spark, data_dir)))
+
+
+def approx_top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_blocks(star_rows(spark, data_dir))
+
+
+# --- change feed and exports ---------------------------------------------------------
+
+def apply_incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rev.apply_incident_revisions(raw_incidents(spark, data_dir), tables.read_revisions(spark, data_dir))
+
+
+def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rev.incident_version_history(raw_incidents(spark, data_dir), tables.read_revisions(spark, data_dir))
+
+
+def revision_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rev.revision_late_arrivals(tables.read_revisions(spark, data_dir))
+
+
+def revision_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rev.revision_anomalies(raw_incidents(spark, data_dir), tables.read_revisions(spark, data_dir))
+
+
+def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_lines.ingest_export_files(tables.read_export_lines(spark, data_dir))
+
+
+def export_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_lines.export_line_rejects(tables.read_export_lines(spark, data_dir))
+
+
+def merge_extract_into_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    exports = export_lines.ingest_export_files(tables.read_export_lines(spark, data_dir))
+    return rev.merge_current(raw_incidents(spark, data_dir), exports)
+
+
+def export_upsert_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    exports = export_lines.ingest_export_files(tables.read_export_lines(spark, data_dir))
+    return rev.export_upsert_classification(raw_incidents(spark, data_dir), exports)
