@@ -21,33 +21,30 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _num(s: Column, pos: int, length: int) -> Column:
+    return F.substring(s, pos, length).try_cast("int")
+
+
 def parse_us_time(c: str | Column) -> Column:
     """Parse ``MM/dd/yyyy hh:mm:ss AM/PM`` as a zone-less timestamp.
 
-    Impossible dates (30 February, month 13, hour 0 on a 12-hour clock) and
-    any other text give NULL instead of an error, and no time zone is
-    involved, so 02:30 on a clock-change night stays 02:30.
+    One regular-expression test validates the fixed-width layout; the parts
+    are then cut by position. Impossible dates (30 February, month 13, hour 0
+    on a 12-hour clock) and any other text give NULL instead of an error, and
+    no time zone is involved, so 02:30 on a clock-change night stays 02:30.
     """
     s = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, US_TIME_RE, i).try_cast("int")
-
-    ok = s.rlike(US_TIME_RE)
-    h12 = part(4)
-    hour = F.when((h12 >= 1) & (h12 <= 12), (h12 % 12) + F.when(F.regexp_extract(s, US_TIME_RE, 7) == "PM", 12).otherwise(0))
-    ts = F.try_make_timestamp_ntz(part(3), part(1), part(2), hour, part(5), part(6))
-    return F.when(ok, ts)
+    h12 = _num(s, 12, 2)
+    hour = F.when((h12 >= 1) & (h12 <= 12), (h12 % 12) + F.when(F.substring(s, 21, 2) == "PM", 12).otherwise(0))
+    ts = F.try_make_timestamp_ntz(_num(s, 7, 4), _num(s, 1, 2), _num(s, 4, 2), hour, _num(s, 15, 2), _num(s, 18, 2))
+    return F.when(s.rlike(US_TIME_RE), ts)
 
 
 def parse_iso_time(c: str | Column) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ss`` as a zone-less timestamp, NULL when invalid."""
     s = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ISO_TIME_RE, i).try_cast("int")
-
-    return F.when(s.rlike(ISO_TIME_RE), F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
+    ts = F.try_make_timestamp_ntz(_num(s, 1, 4), _num(s, 6, 2), _num(s, 9, 2), _num(s, 12, 2), _num(s, 15, 2), _num(s, 18, 2))
+    return F.when(s.rlike(ISO_TIME_RE), ts)
 
 
 def parse_incident_time(c: str | Column) -> Column:
@@ -74,9 +71,9 @@ def title_case(c: str | Column) -> Column:
     """
     s = F.lower(strip_ws(c))
     pieces = F.split(s, r"(?<=\P{L})")
-    return F.when(s.isNull(), None).otherwise(
-        F.array_join(F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))), "")
-    )
+    general = F.array_join(F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))), "")
+    # Text of plain letters and single spaces is what initcap already handles (and most labels are).
+    return F.when(s.rlike(r"^[a-z]+( [a-z]+)*$"), F.initcap(s)).otherwise(general)
 
 
 def area_code(c: str | Column) -> Column:

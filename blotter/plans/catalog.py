@@ -10,6 +10,9 @@ top (raw -> clean -> current versions -> star rows -> star schema).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import rules
@@ -29,13 +32,40 @@ from blotter.sources import export_lines, tables
 
 
 # --- shared stages -----------------------------------------------------------------
+#
+# The clean table, the star rows and the star's report view are each computed
+# once per session and data folder and written as Parquet under the shared
+# checkpoint folder (``spark.checkpoint.dir``); later jobs read the written
+# table. This is the production shape (clean once, load the warehouse once,
+# run many reports), it cuts long lineages, and a lost executor only repeats
+# work of the stage being written. Inputs are treated as immutable while a
+# session runs.
+
+_WRITTEN: dict[tuple[str, str, str], str] = {}
+
+
+def _stage(spark: SparkSession, data_dir: str, name: str, build, partition_by: str | None = None) -> DataFrame:
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir, name)
+    path = _WRITTEN.get(key)
+    if path is None:
+        digest = hashlib.sha1("|".join(key).encode()).hexdigest()[:12]
+        path = scratch_path(spark, f"stages/{name}-{digest}")
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)
+
 
 def raw_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_incidents(spark, data_dir)
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_ops.clean_incidents(raw_incidents(spark, data_dir))
+    """The clean table, written once per session (partitioned by year) and read back in column order."""
+    df = _stage(spark, data_dir, "clean", lambda: clean_ops.clean_incidents(raw_incidents(spark, data_dir)), "year")
+    return df.select(*clean_ops.CLEAN_COLUMNS)
 
 
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +73,20 @@ def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_rows(spark: SparkSession, data_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
-    return star_ops.load_window(current_versions(spark, data_dir), as_of=as_of)
+    def build() -> DataFrame:
+        return star_ops.load_window(current_versions(spark, data_dir), as_of=as_of)
+
+    return _stage(spark, data_dir, f"star_rows-{as_of}", build).select(*clean_ops.CLEAN_COLUMNS)
 
 
 def star_schema(spark: SparkSession, data_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> star_ops.Star:
-    return star_ops.build_star(star_rows(spark, data_dir, as_of), as_of=as_of)
+    rows = star_rows(spark, data_dir, as_of)
+    star = star_ops.build_star(rows, as_of=as_of)
+    view = _stage(spark, data_dir, f"star_view-{as_of}", lambda: star.view)
+    return star_ops.Star(
+        star.dim_date, star.dim_time, star.dim_crime_type, star.dim_location,
+        view.select(*star_ops.FACT_COLUMNS), star.rejected, view,
+    )
 
 
 # --- cleaning ------------------------------------------------------------------------
