@@ -28,7 +28,7 @@ from blotter.operators import profile as prof
 from blotter.operators import reports as rep
 from blotter.operators import star as star_ops
 from blotter.session import scratch_path
-from blotter.sources import export_lines, tables
+from blotter.sources import export_lines, tables, warehouse
 
 
 # --- shared stages -----------------------------------------------------------------
@@ -566,3 +566,32 @@ def merge_extract_into_incidents(spark: SparkSession, data_dir: str) -> DataFram
 def export_upsert_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = export_lines.ingest_export_files(tables.read_export_lines(spark, data_dir))
     return rev.export_upsert_classification(raw_incidents(spark, data_dir), exports)
+
+
+# --- warehouse loads -----------------------------------------------------------------
+
+def load_warehouse(spark: SparkSession, data_dir: str, out_path: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    """The warehouse load job: checks, then writes all five tables and the rejects; returns row counts."""
+    return warehouse.write_star(star_schema(spark, data_dir, as_of), out_path)
+
+
+def clean_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """The cleaning job: writes the clean table by year, the valid-coordinate subset and the summary CSV."""
+    clean = clean_table(spark, data_dir)
+    clean.write.mode("overwrite").partitionBy("year").parquet(os.path.join(out_path, "clean_incidents"))
+    clean_ops.geo_subset(clean).write.mode("overwrite").parquet(os.path.join(out_path, "geo_subset"))
+    summary = clean_ops.cleaning_summary(raw_incidents(spark, data_dir), clean)
+    summary.withColumn("years", summary["years"].cast("string")).coalesce(1).write.mode("overwrite").option("header", True).csv(
+        os.path.join(out_path, "cleaning_summary")
+    )
+    return summary
+
+
+def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, apply the change feed to the raw state, then refresh only changed fact years."""
+    root = scratch_path(spark, f"warehouse-refresh-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+    warehouse.write_star(star_schema(spark, data_dir), os.path.join(root, "star"))
+    new_raw = rev.apply_incident_revisions(raw_incidents(spark, data_dir), tables.read_revisions(spark, data_dir))
+    new_rows = star_ops.load_window(clean_ops.dedupe_incident_versions(clean_ops.clean_incidents(new_raw)))
+    fact = warehouse.refresh_star(star_ops.build_star(new_rows), os.path.join(root, "star"), os.path.join(root, "staging"))
+    return fact.select(*warehouse.REFRESH_COLUMNS)
