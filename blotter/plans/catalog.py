@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import rules
@@ -380,8 +381,19 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.standardize_features(split.where("split = 'train'"))
 
 
+_FITTED: dict[tuple[str, str, str], tuple[str, str]] = {}
+
+
 def _classifier_run(spark: SparkSession, data_dir: str, features: list[str] = clf.FEATURES, name: str = "type_classifier"):
-    return clf.train_and_predict(clean_table(spark, data_dir), scratch_path(spark, f"models/{name}"), features=features)
+    """Fit once per session and data folder; later calls reuse the saved model and written predictions."""
+    key = (spark.sparkContext.applicationId, data_dir, name)
+    model_dir = scratch_path(spark, f"models/{name}-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+    if key not in _FITTED:
+        pred, _, _ = clf.train_and_predict(clean_table(spark, data_dir), model_dir, features=features)
+        pred.write.mode("overwrite").parquet(os.path.join(model_dir, "test_predictions"))
+        _FITTED[key] = (model_dir, os.path.join(model_dir, "test_predictions"))
+    model_dir, pred_path = _FITTED[key]
+    return spark.read.parquet(pred_path), PipelineModel.load(os.path.join(model_dir, "forest"))
 
 
 def train_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,8 +433,15 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast_run(spark: SparkSession, data_dir: str):
-    rows = fc.chronological_split(fc.forecast_features(fc.daily_counts(clean_table(spark, data_dir))))
-    return fc.fit_and_predict(rows, model_dir=scratch_path(spark, "models/volume_forecaster"))
+    key = (spark.sparkContext.applicationId, data_dir, "volume_forecaster")
+    model_dir = scratch_path(spark, f"models/volume_forecaster-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+    if key not in _FITTED:
+        rows = fc.chronological_split(fc.forecast_features(fc.daily_counts(clean_table(spark, data_dir))))
+        pred, _ = fc.fit_and_predict(rows, model_dir=model_dir)
+        pred.write.mode("overwrite").parquet(os.path.join(model_dir, "test_predictions"))
+        _FITTED[key] = (model_dir, os.path.join(model_dir, "test_predictions"))
+    model_dir, pred_path = _FITTED[key]
+    return spark.read.parquet(pred_path).orderBy("date"), PipelineModel.load(os.path.join(model_dir, "booster"))
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
