@@ -59,6 +59,11 @@ def _stage(spark: SparkSession, data_dir: str, name: str, build, partition_by: s
     return spark.read.parquet(path)
 
 
+def _tag(text: str) -> str:
+    """A path-safe tag for a parameter value (no spaces or colons in stage folder names)."""
+    return hashlib.sha1(text.encode()).hexdigest()[:10]
+
+
 def raw_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_incidents(spark, data_dir)
 
@@ -77,13 +82,13 @@ def star_rows(spark: SparkSession, data_dir: str, as_of: str = rules.DEFAULT_AS_
     def build() -> DataFrame:
         return star_ops.load_window(current_versions(spark, data_dir), as_of=as_of)
 
-    return _stage(spark, data_dir, f"star_rows-{as_of}", build).select(*clean_ops.CLEAN_COLUMNS)
+    return _stage(spark, data_dir, f"star_rows-{_tag(as_of)}", build).select(*clean_ops.CLEAN_COLUMNS)
 
 
 def star_schema(spark: SparkSession, data_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> star_ops.Star:
     rows = star_rows(spark, data_dir, as_of)
     star = star_ops.build_star(rows, as_of=as_of)
-    view = _stage(spark, data_dir, f"star_view-{as_of}", lambda: star.view)
+    view = _stage(spark, data_dir, f"star_view-{_tag(as_of)}", lambda: star.view)
     return star_ops.Star(
         star.dim_date, star.dim_time, star.dim_crime_type, star.dim_location,
         view.select(*star_ops.FACT_COLUMNS), star.rejected, view,
