@@ -25,11 +25,21 @@ def _dist(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
 
 
 def recent_geo_points(geo: DataFrame, n: int | None = 100000) -> DataFrame:
-    """The ``n`` most recent valid points (time, then id, then update text, all descending)."""
+    """The ``n`` most recent valid points (time, then id, then update text, all descending).
+
+    A per-day histogram (one row per calendar day) finds the oldest day that
+    can still hold one of the ``n`` newest rows; only rows from that day on
+    reach the final ordered take, so no task has to merge ``n`` rows from
+    every partition.
+    """
     cols = ["id", "date", "latitude", "longitude", "severity_level"]
     if n is None:
         return geo.select(*cols)
-    ordered = geo.orderBy(F.col("date").desc(), F.col("id").desc(), F.col("updated_on").desc_nulls_last())
+    days = geo.groupBy(F.to_date("date").alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
+    newest_first = Window.orderBy(F.col("_d").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cut = days.withColumn("_cum", F.sum("_c").over(newest_first)).agg(F.max(F.when(F.col("_cum") >= n, F.col("_d"))).alias("_cut"))
+    cand = geo.crossJoin(F.broadcast(cut)).where(F.col("_cut").isNull() | (F.to_date("date") >= F.col("_cut")))
+    ordered = cand.orderBy(F.col("date").desc(), F.col("id").desc(), F.col("updated_on").desc_nulls_last())
     return ordered.limit(n).select(*cols)
 
 

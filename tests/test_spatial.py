@@ -76,3 +76,15 @@ def test_near_repeat_pairs_match_brute_force(spark):
             if first and (b[1] - a[1]) <= dt.timedelta(days=7) and math.sqrt((a[2] - b[2]) ** 2 + (a[3] - b[3]) ** 2) <= 0.002:
                 want.add((a[0], b[0]))
     assert got == want and len(want) > 0
+
+
+def test_recent_points_equal_full_ordering(spark):
+    from pyspark.sql import functions as F
+
+    base = dt.datetime(2022, 1, 1)
+    rows = [(i % 40, base + dt.timedelta(hours=i % 97), 41.8, -87.7, 5, f"u{i % 3}") for i in range(400)]
+    geo = spark.createDataFrame(rows, "id long, date timestamp_ntz, latitude double, longitude double, severity_level int, updated_on string")
+    for n in (1, 37, 250, 1000):
+        got = spatial.recent_geo_points(geo, n)
+        want = geo.orderBy(F.col("date").desc(), F.col("id").desc(), F.col("updated_on").desc_nulls_last()).limit(n).select(*got.columns)
+        assert got.count() == min(n, 400) and got.exceptAll(want).count() == 0
