@@ -121,6 +121,9 @@ def forest(features: list[str], seed: int = 42) -> Pipeline:
     rf = RandomForestClassifier(
         labelCol="label_index", featuresCol="features", numTrees=100, maxDepth=15, minInstancesPerNode=5,
         seed=seed, predictionCol="prediction", probabilityCol="probability", rawPredictionCol="raw",
+        # Execution settings only (the fitted forest is the same): more node statistics per pass
+        # over the data, and node ids cached between levels, halve the passes for deep trees.
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, rf])
 

@@ -101,10 +101,11 @@ def fit_and_predict(
     """Train on the 'train' rows, predict the 'test' rows (actual, predicted per date)."""
     data = rows.withColumn("label", F.col("crime_count").cast("double"))
     data = data.withColumns({f"f_{f}": F.col(f).cast("double") for f in features})
-    # One row per day (and key): small, so it is checkpointed once and every
-    # boosting round reads the materialised copy instead of the full lineage.
+    # One row per calendar day (and key): a table bounded by the calendar, not by
+    # the incident volume. It is checkpointed once into a single partition, so the
+    # hundred boosting rounds read a materialised copy with one task per pass.
     checkpoint_dir(rows.sparkSession)
-    data = data.coalesce(4).checkpoint()
+    data = data.coalesce(1).checkpoint()
     model = booster(features, seed).fit(data.where(F.col("split") == "train"))
     if model_dir is not None:
         model.write().overwrite().save(os.path.join(model_dir, "booster"))
