@@ -154,8 +154,14 @@ def revision_anomalies(raw: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def export_upsert_classification(raw: DataFrame, exports: DataFrame) -> DataFrame:
-    """Each valid export row as 'new', 'changed' or 'unchanged' against the stored rows."""
-    stored = raw.select(*RAW_COLUMNS).dropDuplicates()
+    """Each valid export row as 'new', 'changed' or 'unchanged' against the stored rows.
+
+    Only stored rows whose id occurs in the exports are compared: a semi-join
+    on the (much smaller) set of exported ids comes first, so the full table
+    is never deduplicated or joined on all columns.
+    """
+    export_ids = exports.select("id").distinct()
+    stored = raw.select(*RAW_COLUMNS).join(export_ids, "id", "left_semi").dropDuplicates()
     ids = stored.select("id").distinct().withColumn("_known", F.lit(True))
     same = exports.join(stored, [exports[c].eqNullSafe(stored[c]) for c in RAW_COLUMNS], "left_semi").select(
         "file_name", "line_no", F.lit(True).alias("_same")

@@ -31,11 +31,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run or a test), a fresh folder is
-    created once for this session and recorded in the setting.
+    On a cluster the setting must name a shared folder; a machine-local
+    folder would lose data with its executor. Only a local-mode session
+    without the setting (a laptop run or a test) gets a fresh folder of its
+    own, recorded in the setting.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
         conf = tempfile.mkdtemp(prefix="blotter-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf)
     if spark.sparkContext.getCheckpointDir() is None:
