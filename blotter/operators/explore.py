@@ -108,7 +108,10 @@ def _uniform(seed: int, cols: list[str]) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
 
 
-def geo_sample(geo: DataFrame, n: int = 50000, seed: int = 42) -> DataFrame:
+SAMPLE_COLUMNS = ["id", "latitude", "longitude", "primary_type", "severity_level"]
+
+
+def geo_sample(geo: DataFrame, n: int = 50000, seed: int = 42, out_cols: list[str] = SAMPLE_COLUMNS) -> DataFrame:
     """Uniform sample of exactly ``min(n, rows)`` rows without replacement.
 
     Each row draws a key from the seed and its own content, so the sample does
@@ -130,7 +133,7 @@ def geo_sample(geo: DataFrame, n: int = 50000, seed: int = 42) -> DataFrame:
         if p < 1.0 and cand.count() >= want:
             keyed = cand
     order = [F.col("_u")] + [F.col(c).asc_nulls_first() for c in cols]
-    return keyed.orderBy(*order).limit(want).drop("_u")
+    return keyed.orderBy(*order).limit(want).select(*out_cols)
 
 
 def density_grid(geo: DataFrame, cell: float = 0.01) -> DataFrame:

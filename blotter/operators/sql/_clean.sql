@@ -44,10 +44,10 @@ clean AS (
         coalesce(CASE WHEN regexp_full_match(district, '\s*\d+(\.\d*)?\s*') THEN TRY_CAST(regexp_extract(district, '\d+') AS INTEGER) END, 0) AS district,
         coalesce(CASE WHEN regexp_full_match(ward, '\s*\d+(\.\d*)?\s*') THEN TRY_CAST(regexp_extract(ward, '\d+') AS INTEGER) END, 0) AS ward,
         coalesce(CASE WHEN regexp_full_match(community_area, '\s*\d+(\.\d*)?\s*') THEN TRY_CAST(regexp_extract(community_area, '\d+') AS INTEGER) END, 0) AS community_area,
-        fbi_code, x_coordinate, y_coordinate, year(ts) AS year, updated_on, latitude, longitude, location,
-        month(ts) AS month, strftime(ts, '%B') AS month_name, day(ts) AS day, hour(ts) AS hour,
-        isodow(ts) - 1 AS day_of_week, strftime(ts, '%A') AS day_name,
-        CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend, quarter(ts) AS quarter, weekofyear(ts) AS week_of_year,
+        fbi_code, x_coordinate, y_coordinate, CAST(year(ts) AS INTEGER) AS year, updated_on, latitude, longitude, location,
+        CAST(month(ts) AS INTEGER) AS month, strftime(ts, '%B') AS month_name, CAST(day(ts) AS INTEGER) AS day, CAST(hour(ts) AS INTEGER) AS hour,
+        CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, strftime(ts, '%A') AS day_name,
+        CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend, CAST(quarter(ts) AS INTEGER) AS quarter, CAST(weekofyear(ts) AS INTEGER) AS week_of_year,
         CASE WHEN hour(ts) BETWEEN 6 AND 11 THEN 'Morning' WHEN hour(ts) BETWEEN 12 AND 17 THEN 'Afternoon'
              WHEN hour(ts) BETWEEN 18 AND 21 THEN 'Evening' ELSE 'Night' END AS time_of_day,
         CASE primary_type

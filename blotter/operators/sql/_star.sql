@@ -30,7 +30,7 @@ type_lookup AS (
     FROM dim_crime_type GROUP BY 1, 2
 ),
 facts AS (
-    SELECT s.*, l.crime_type_key, CAST(s.date AS DATE) AS full_date, isodow(s.date) - 1 AS dow,
+    SELECT s.*, l.crime_type_key, CAST(s.date AS DATE) AS full_date, CAST(isodow(s.date) - 1 AS INTEGER) AS dow,
         CASE WHEN hour(s.date) BETWEEN 7 AND 14 THEN 'Day' WHEN hour(s.date) BETWEEN 15 AND 22 THEN 'Evening' ELSE 'Night' END AS shift_period,
         CASE WHEN s.primary_type LIKE '%Homicide%' OR s.primary_type LIKE '%Criminal Sexual Assault%' OR s.primary_type LIKE '%Robbery%'
                   OR s.primary_type LIKE '%Assault%' OR s.primary_type LIKE '%Battery%' THEN 'Violent'

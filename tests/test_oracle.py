@@ -44,3 +44,25 @@ def test_matches_reference_sql(spark, duck, name):
     got = getattr(catalog, name)(spark, d).collect()
     assert len(got) == len(want)
     assert _rows(got) == _rows(want)
+
+
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+              "DATE": "date", "TIMESTAMP": "timestamp_ntz"}
+
+
+def _duck_type(t) -> str:
+    t = str(t)
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    if t.endswith("[]"):
+        return f"array<{_duck_type(t[:-2])}>"
+    return DUCK_TYPES.get(t, t)
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_reference_sql_has_job_schema(spark, duck, name):
+    con, d = duck
+    rel = con.sql(STATEMENTS[name])
+    want = [(c, _duck_type(t)) for c, t in zip(rel.columns, rel.types)]
+    got = [(f.name, f.dataType.simpleString()) for f in getattr(catalog, name)(spark, d).schema.fields]
+    assert got == want
