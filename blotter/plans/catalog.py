@@ -29,7 +29,7 @@ from blotter.operators import profile as prof
 from blotter.operators import reports as rep
 from blotter.operators import star as star_ops
 from blotter.session import scratch_path
-from blotter.sources import export_lines, tables, warehouse
+from blotter.sources import export_lines, files, tables, warehouse
 
 
 # --- shared stages -----------------------------------------------------------------
@@ -602,15 +602,64 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_path: str, as_of: str
 def clean_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """The cleaning job: writes the clean table by year, the valid-coordinate subset and the summary CSV."""
     clean = clean_table(spark, data_dir)
-    clean.write.mode("overwrite").partitionBy("year").parquet(os.path.join(out_path, "clean_incidents"))
-    clean_ops.geo_subset(clean).write.mode("overwrite").parquet(os.path.join(out_path, "geo_subset"))
+    files.write_clean(clean, os.path.join(out_path, "clean_incidents"))
+    files.write_geo_subset(clean, os.path.join(out_path, "geo_subset"))
     summary = clean_ops.cleaning_summary(raw_incidents(spark, data_dir), clean)
-    summary.withColumn("years", summary["years"].cast("string")).coalesce(1).write.mode("overwrite").option("header", True).csv(
-        os.path.join(out_path, "cleaning_summary")
-    )
+    files.write_report_csv(summary, os.path.join(out_path, "cleaning_summary"))
+    return summary
+
+
+def report_job(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Writes the dashboard extracts, the two aggregate warehouse tables and the exploratory summary CSV."""
+    star = star_schema(spark, data_dir)
+    files.write_extract(rep.export_daily(star), os.path.join(out_path, "export_daily"))
+    files.write_extract(rep.export_geo(star), os.path.join(out_path, "export_geo"))
+    files.write_extract(star_ops.agg_crime_statistics(star), os.path.join(out_path, "agg_crime_statistics"))
+    files.write_extract(star_ops.agg_hotspots(star), os.path.join(out_path, "agg_hotspots"))
+    files.write_report_csv(eda.eda_summary(clean_table(spark, data_dir)), os.path.join(out_path, "eda_summary"))
+
+
+def model_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Trains both models and clusters hotspots; writes every report next to the saved models."""
+    pred, model = _classifier_run(spark, data_dir)
+    model.write().overwrite().save(os.path.join(out_path, "type_classifier"))
+    files.write_report_csv(clf.classification_report(pred), os.path.join(out_path, "classification_report"))
+    files.write_report_csv(clf.confusion_matrix(pred, clf.top_types(clean_table(spark, data_dir))), os.path.join(out_path, "confusion_matrix"))
+    files.write_report_csv(clf.feature_importance(model, clf.FEATURES, spark), os.path.join(out_path, "feature_importance"))
+    fpred, fmodel = _forecast_run(spark, data_dir)
+    fmodel.write().overwrite().save(os.path.join(out_path, "volume_forecaster"))
+    files.write_report_csv(fc.regression_metrics(fpred), os.path.join(out_path, "regression_metrics"))
+    labelled = detect_hotspots(spark, data_dir)
+    labelled.write.mode("overwrite").parquet(os.path.join(out_path, "hotspot_points"))
+    stored = spark.read.parquet(os.path.join(out_path, "hotspot_points"))
+    files.write_report_csv(spatial.hotspot_summary(stored), os.path.join(out_path, "hotspot_summary"))
+    summary = model_summary(spark, data_dir)
+    files.write_report_csv(summary, os.path.join(out_path, "model_summary"))
     return summary
 
 
+def export_ingest_job(spark: SparkSession, data_dir: str, raw_table: str, ledger: str) -> DataFrame:
+    """Appends valid export lines to a raw incident table; a rerun over the same files adds nothing.
+
+    ``ledger`` records the (file, line) pairs already appended; new lines are
+    found with an anti-join against it, appended, then added to the ledger.
+    Rejected lines are returned for quarantine.
+    """
+    lines = tables.read_export_lines(spark, data_dir)
+    valid = export_lines.ingest_export_files(lines)
+    try:
+        seen = spark.read.parquet(ledger)
+        fresh = valid.join(seen, ["file_name", "line_no"], "left_anti")
+    except Exception:
+        fresh = valid
+    staged = scratch_path(spark, f"ingest-{hashlib.sha1(ledger.encode()).hexdigest()[:12]}")
+    fresh.write.mode("overwrite").parquet(staged)
+    fresh = spark.read.parquet(staged)
+    fresh.select(*tables.RAW_COLUMNS).write.mode("append").parquet(raw_table)
+    fresh.select("file_name", "line_no").write.mode("append").parquet(ledger)
+    return export_lines.export_line_rejects(lines)
+
+
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, apply the change feed to the raw state, then refresh only changed fact years."""
     root = scratch_path(spark, f"warehouse-refresh-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
