@@ -321,3 +321,20 @@ def export_geo(star: Star, min_n: int = 5) -> DataFrame:
     return g.select(*keys, F.col("n").alias("incident_count"), _sev().alias("avg_severity")).orderBy(
         F.col("incident_count").desc(), *keys
     )
+
+
+def beat_workload_share(star: Star) -> DataFrame:
+    """Each beat's severity-weighted workload and its share of its district's workload.
+
+    Workload is incidents times the truncated mean severity, the same load
+    measure the district reallocation uses, taken one level down so a
+    district commander can split patrols between beats. The district total
+    is a window over the grouped beats (a few dozen rows per district).
+    """
+    g = star.view.where((F.col("district") > 0) & (F.col("beat") > 0)).groupBy("district", "beat").agg(_n(), _sev_sum())
+    g = g.withColumn("sev", _sev()).withColumn("workload", (F.col("n") * F.col("sev")).cast("bigint"))
+    g = g.withColumn("district_workload", F.sum("workload").over(Window.partitionBy("district")).cast("bigint"))
+    return g.select(
+        "district", "beat", F.col("n").alias("incidents"), F.col("sev").alias("avg_severity"), "workload", "district_workload",
+        C.rate_pct(F.col("workload"), F.col("district_workload")).alias("workload_share"),
+    ).orderBy("district", F.col("workload").desc(), "beat")

@@ -220,3 +220,14 @@ def near_repeat_pairs(rows: DataFrame, max_days: int = 7, radius: float = 0.002)
         F.col("a_id").alias("id_a"), F.col("b_id").alias("id_b"),
         ((F.col("b__t") - F.col("a__t")) / 3600.0).alias("hours_apart"), dist.alias("distance"),
     )
+
+
+def hotspot_monthly_activity(labelled: DataFrame) -> DataFrame:
+    """Per hotspot cluster and calendar month: incidents and mean severity (4 decimals).
+
+    Shows whether a cluster is growing or fading; noise points are left out.
+    """
+    g = labelled.where(F.col("cluster") != -1).groupBy("cluster", F.trunc(F.to_date("date"), "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.avg("severity_level").alias("_sev")
+    )
+    return g.select("cluster", "month_start", "incidents", F.bround("_sev", 4).alias("avg_severity")).orderBy("cluster", "month_start")

@@ -668,3 +668,16 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     new_rows = star_ops.load_window(clean_ops.dedupe_incident_versions(clean_ops.clean_incidents(new_raw)))
     fact = warehouse.refresh_star(star_ops.build_star(new_rows), os.path.join(root, "star"), os.path.join(root, "staging"))
     return fact.select(*warehouse.REFRESH_COLUMNS)
+
+
+# --- further planning views ----------------------------------------------------------
+
+def beat_workload_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity-weighted workload of each beat and its share of the district's workload."""
+    return rep.beat_workload_share(star_schema(spark, data_dir))
+
+
+def hotspot_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly incidents and mean severity of each hotspot cluster among the recent points."""
+    pts = spatial.recent_geo_points(clean_ops.geo_subset(clean_table(spark, data_dir)))
+    return spatial.hotspot_monthly_activity(spatial.dbscan(pts))

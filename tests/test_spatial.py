@@ -88,3 +88,11 @@ def test_recent_points_equal_full_ordering(spark):
         got = spatial.recent_geo_points(geo, n)
         want = geo.orderBy(F.col("date").desc(), F.col("id").desc(), F.col("updated_on").desc_nulls_last()).limit(n).select(*got.columns)
         assert got.count() == min(n, 400) and got.exceptAll(want).count() == 0
+
+
+def test_hotspot_monthly_activity_groups_clusters(spark):
+    rows = [(0, dt.datetime(2022, 1, 5), 6), (0, dt.datetime(2022, 1, 20), 5), (0, dt.datetime(2022, 2, 1), 7),
+            (1, dt.datetime(2022, 1, 9), 3), (-1, dt.datetime(2022, 1, 9), 9)]
+    df = spark.createDataFrame(rows, "cluster int, date timestamp_ntz, severity_level int")
+    out = [(r["cluster"], r["month_start"].isoformat(), r["incidents"], r["avg_severity"]) for r in spatial.hotspot_monthly_activity(df).collect()]
+    assert out == [(0, "2022-01-01", 2, 5.5), (0, "2022-02-01", 1, 7.0), (1, "2022-01-01", 1, 3.0)]
