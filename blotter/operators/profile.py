@@ -20,29 +20,39 @@ def _pct_double(num: Column, den: Column, scale: int = 2) -> Column:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Type, non-null and null counts, null percentage and exact distinct count of every column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(F.col(c)).alias(f"_nn{i}"), F.count_distinct(F.col(c)).alias(f"_nd{i}")]
-    wide = df.agg(*aggs)
+    """Type, non-null and null counts, null percentage and exact distinct count of every column.
+
+    Row and non-null counts come from one aggregate. Distinct counts are one
+    small aggregate per column (each scans a single Parquet column and ships
+    only that column's distinct values), combined with ``unionByName``; this
+    avoids expanding every row once per column, as a single multi-column
+    distinct count would.
+    """
+    fields = df.schema.fields
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f.name)).alias(f"_nn{i}") for i, f in enumerate(fields)])
     entries = [
         F.struct(
             F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"), F.col("_rows").alias("rows"),
             F.col(f"_nn{i}").alias("non_null"), (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-            F.col(f"_nd{i}").cast("bigint").alias("distinct_values"),
         )
-        for i, f in enumerate(df.schema.fields)
+        for i, f in enumerate(fields)
     ]
-    long = wide.select(F.inline(F.array(*entries)))
+    long = counts.select(F.inline(F.array(*entries)))
+    distinct = None
+    for i, f in enumerate(fields):
+        d = df.select(f.name).where(F.col(f.name).isNotNull()).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
+        d = d.select(F.lit(i + 1).alias("position"), "distinct_values")
+        distinct = d if distinct is None else distinct.unionByName(d)
+    out = long.join(F.broadcast(distinct), "position", "left")
     null_pct = F.when(
         F.col("rows") > 0,
         F.bround((F.col("nulls").cast("decimal(38,0)") * 100) / F.col("rows").cast("decimal(38,0)"), 2).cast("double"),
     )
-    return long.select(
+    return out.select(
         F.col("position").cast("int"), "column_name", "data_type", "rows", "non_null", "nulls",
-        null_pct.alias("null_pct"), "distinct_values",
-    )
+        null_pct.alias("null_pct"), F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+    ).orderBy("position")
 
 
 def date_coverage(df: DataFrame, col: str = "date") -> DataFrame:
