@@ -64,13 +64,16 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> Da
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         nb = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_nl"))
-        step = labels.join(nb, "node", "left").select("node", F.least("label", F.coalesce("_nl", "label")).alias("label"))
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+        step = labels.join(nb, "node", "left").select(
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_nl", "label")).alias("label")
         )
-        jump = jump.checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jump
+        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
+            F.col("a.node").alias("node"), F.col("a._old").alias("_old"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+        ).checkpoint()
+        # The change test reads the checkpointed table, so it costs no recomputation.
+        changed = jump.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jump.drop("_old")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "comp")
