@@ -12,7 +12,6 @@ alternative.
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -200,7 +199,3 @@ def feature_importance(model: PipelineModel, features: list[str], spark) -> Data
     total = sum(imp) or 1.0
     rows = [(f, float(v / total)) for f, v in zip(features, imp)]
     return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.col("importance").desc(), "feature")
-
-
-def expected_support(n: int, test: float = 0.2) -> int:
-    return math.ceil(n * test)

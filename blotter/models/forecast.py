@@ -45,17 +45,42 @@ def daily_counts(clean: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return g.withColumns(_calendar(F.col("date"))).select(*keys, "date", "crime_count", *CALENDAR).orderBy(*keys, "date")
 
 
-def forecast_features(daily: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Lags of 1, 7, 14 and 30 rows and trailing 7- and 30-row statistics; complete rows only."""
+def lag_features(daily: DataFrame, lags: tuple[int, ...] = LAGS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``lag_k``: the count ``k`` rows earlier (per key). On a gap-filled series rows are days."""
+    w = Window.partitionBy(*keys).orderBy("date")
+    return daily.withColumns({f"lag_{k}": F.lag("crime_count", k).over(w) for k in lags})
+
+
+def rolling_features(daily: DataFrame, include_current: bool = True, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Trailing 7-row mean and sample deviation and 30-row mean, NULL until the frame is full.
+
+    With ``include_current`` (the original design) the frame ends at the row
+    itself, so the target leaks into its own features; without it the frame
+    covers only the rows before.
+    """
     w = Window.partitionBy(*keys).orderBy("date")
-    f7 = w.rowsBetween(-6, 0)
-    f30 = w.rowsBetween(-29, 0)
-    cols = {f"lag_{k}": F.lag("crime_count", k).over(w) for k in LAGS}
-    cols["rolling_mean_7"] = F.when(F.count("crime_count").over(f7) == 7, F.avg("crime_count").over(f7))
-    cols["rolling_std_7"] = F.when(F.count("crime_count").over(f7) == 7, F.stddev_samp("crime_count").over(f7))
-    cols["rolling_mean_30"] = F.when(F.count("crime_count").over(f30) == 30, F.avg("crime_count").over(f30))
-    out = daily.withColumns(cols).dropna(subset=list(cols))
-    return out.select(*keys, "date", *CALENDAR, *[f"lag_{k}" for k in LAGS], "rolling_mean_7", "rolling_std_7", "rolling_mean_30", "crime_count")
+    end = 0 if include_current else -1
+    f7 = w.rowsBetween(end - 6, end)
+    f30 = w.rowsBetween(end - 29, end)
+    full7 = F.count("crime_count").over(f7) == 7
+    return daily.withColumns({
+        "rolling_mean_7": F.when(full7, F.avg("crime_count").over(f7)),
+        "rolling_std_7": F.when(full7, F.stddev_samp("crime_count").over(f7)),
+        "rolling_mean_30": F.when(F.count("crime_count").over(f30) == 30, F.avg("crime_count").over(f30)),
+    })
+
+
+def forecast_dataset(daily: DataFrame, include_current: bool = True, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The 12 features and the target, complete rows only (the first 30 rows per key fall away)."""
+    out = rolling_features(lag_features(daily, keys=keys), include_current, keys)
+    feats = [f"lag_{k}" for k in LAGS] + ["rolling_mean_7", "rolling_std_7", "rolling_mean_30"]
+    out = out.dropna(subset=feats)
+    return out.select(*keys, "date", *CALENDAR, *feats, "crime_count")
+
+
+def forecast_features(daily: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Lags of 1, 7, 14 and 30 rows and trailing 7- and 30-row statistics that include the day itself."""
+    return forecast_dataset(daily, include_current=True, keys=keys)
 
 
 def gap_filled_counts(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -68,16 +93,8 @@ def gap_filled_counts(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def leak_free_features(daily: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Lags in days and rolling statistics over the 7 or 30 days before the target day."""
-    w = Window.partitionBy(*keys).orderBy("date")
-    f7 = w.rowsBetween(-7, -1)
-    f30 = w.rowsBetween(-30, -1)
-    cols = {f"lag_{k}": F.lag("crime_count", k).over(w) for k in LAGS}
-    cols["rolling_mean_7"] = F.when(F.count("crime_count").over(f7) == 7, F.avg("crime_count").over(f7))
-    cols["rolling_std_7"] = F.when(F.count("crime_count").over(f7) == 7, F.stddev_samp("crime_count").over(f7))
-    cols["rolling_mean_30"] = F.when(F.count("crime_count").over(f30) == 30, F.avg("crime_count").over(f30))
-    out = daily.withColumns(cols).dropna(subset=list(cols))
-    return out.select(*keys, "date", *CALENDAR, *[f"lag_{k}" for k in LAGS], "rolling_mean_7", "rolling_std_7", "rolling_mean_30", "crime_count")
+    """On a gap-filled series: lags in days and statistics over the 7 or 30 days before the target day."""
+    return forecast_dataset(daily, include_current=False, keys=keys)
 
 
 def chronological_split(rows: DataFrame, train: float = 0.8, keys: tuple[str, ...] = ()) -> DataFrame:

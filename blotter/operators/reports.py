@@ -46,13 +46,6 @@ def _total(view: DataFrame) -> DataFrame:
     return F.broadcast(view.agg(F.count(F.lit(1)).alias("_total")))
 
 
-def _weekday_order(day_name: str) -> Column:
-    expr = None
-    for i, d in enumerate(rules.WEEKDAY_NAMES):
-        expr = F.when(F.col(day_name) == d, i) if expr is None else expr.when(F.col(day_name) == d, i)
-    return expr
-
-
 def overall_kpis(star: Star) -> DataFrame:
     v = star.view
     g = v.agg(

@@ -34,3 +34,14 @@ def test_regression_metrics_and_report(spark):
     r = {x["label"]: x for x in clf.classification_report(p).collect()}
     assert r["accuracy"]["precision"] == 2 / 3 and r["a"]["recall"] == 0.5 and r["b"]["precision"] == 0.5
     assert r["weighted avg"]["support"] == 3
+
+
+def test_leak_free_features_use_only_earlier_days(spark):
+    start = dt.date(2022, 1, 1)
+    rows = spark.createDataFrame([(start + dt.timedelta(days=i), i + 1) for i in range(40) if i != 35], "date date, crime_count long")
+    daily = fc.gap_filled_counts(rows.selectExpr("cast(date as timestamp_ntz) as date", "crime_count").selectExpr("date", "explode(sequence(1, cast(crime_count as int))) as x").drop("x"))
+    out = {r["date"]: r for r in fc.leak_free_features(daily).collect()}
+    first = out[start + dt.timedelta(days=30)]
+    assert first["lag_1"] == 30 and first["lag_30"] == 1 and first["rolling_mean_7"] == 27 and first["rolling_mean_30"] == 15.5
+    gap_next = out[start + dt.timedelta(days=36)]
+    assert gap_next["lag_1"] == 0  # the missing day counts as zero
