@@ -666,6 +666,9 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.write_star(star_schema(spark, data_dir), os.path.join(root, "star"))
     new_raw = rev.apply_incident_revisions(raw_incidents(spark, data_dir), tables.read_revisions(spark, data_dir))
     new_rows = star_ops.load_window(clean_ops.dedupe_incident_versions(clean_ops.clean_incidents(new_raw)))
+    # The revised star rows feed the diff, the checks and the writes: write them once and read them back.
+    new_rows.write.mode("overwrite").parquet(os.path.join(root, "revised_star_rows"))
+    new_rows = spark.read.parquet(os.path.join(root, "revised_star_rows"))
     fact = warehouse.refresh_star(star_ops.build_star(new_rows), os.path.join(root, "star"), os.path.join(root, "staging"))
     return fact.select(*warehouse.REFRESH_COLUMNS)
 
