@@ -10,7 +10,7 @@ FROM (
     FROM facts WHERE district > 0 GROUP BY district
 ) d
 CROSS JOIN (
-    SELECT quantile_cont(n, 0.75) AS pn, quantile_cont(sev, 0.75) AS ps, quantile_cont(rate, 0.25) AS pr FROM (
+    SELECT quantile_cont(CAST(n AS DOUBLE), 0.75) AS pn, quantile_cont(CAST(sev AS DOUBLE), 0.75) AS ps, quantile_cont(CAST(rate AS DOUBLE), 0.25) AS pr FROM (
         SELECT count(*) AS n, CAST(sum(severity_level) // count(*) AS INTEGER) AS sev,
             CAST(((20000 * count(*) FILTER (WHERE arrest) + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(5,2)) AS rate
         FROM facts WHERE district > 0 GROUP BY district
