@@ -10,8 +10,9 @@ Keys are chosen so the fact never has to look a location up:
   proves the hashes unique before anything is written.
 
 Only the crime-type lookup is a join. Its lookup table has one row per
-(type, description) pair; adaptive execution broadcasts it when its measured
-size is small and splits skewed partitions of the sort-merge join otherwise.
+(type, description) pair; it is materialised and counted, broadcast when the
+count is within ``LOOKUP_BROADCAST_ROWS`` and shuffle-joined otherwise
+(adaptive execution then splits skewed partitions).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.functions import columns as C
+from blotter.session import broadcast_if_small
 
 LOCATION_NATURAL = [
     "district", "ward", "beat", "community_area", "location_description",
@@ -160,8 +162,12 @@ class Star:
         }
 
 
+LOOKUP_BROADCAST_ROWS = 1_000_000
+
+
 def _typed_rows(star_rows: DataFrame, dim_ct: DataFrame) -> DataFrame:
-    lookup = crime_type_lookup(dim_ct)
+    # One row per (type, description) pair: broadcast after a size check, else a shuffle join.
+    lookup = broadcast_if_small(crime_type_lookup(dim_ct), LOOKUP_BROADCAST_ROWS)
     cond = F.col("primary_type").eqNullSafe(F.col("_lk_type")) & F.col("description").eqNullSafe(F.col("_lk_desc"))
     return star_rows.join(lookup, cond, "left").drop("_lk_type", "_lk_desc")
 

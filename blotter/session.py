@@ -50,3 +50,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables of this job."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def broadcast_if_small(df, max_rows: int):
+    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
+
+    The table is checkpointed first (it is expected to be small), so the
+    count and the join read the same materialised rows; a larger table is
+    returned as is and joined with a shuffle.
+    """
+    from pyspark.sql import functions as F
+
+    checkpoint_dir(df.sparkSession)
+    small = df.checkpoint()
+    return F.broadcast(small) if small.count() <= max_rows else small
