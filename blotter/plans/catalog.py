@@ -85,7 +85,18 @@ def star_rows(spark: SparkSession, data_dir: str, as_of: str = rules.DEFAULT_AS_
     return _stage(spark, data_dir, f"star_rows-{_tag(as_of)}", build).select(*clean_ops.CLEAN_COLUMNS)
 
 
+_STARS: dict[tuple[str, str, str], star_ops.Star] = {}
+
+
 def star_schema(spark: SparkSession, data_dir: str, as_of: str = rules.DEFAULT_AS_OF) -> star_ops.Star:
+    """The star schema over the written star rows; built once per session, data folder and as-of time."""
+    key = (spark.sparkContext.applicationId, data_dir, as_of)
+    if key not in _STARS:
+        _STARS[key] = _build_star_schema(spark, data_dir, as_of)
+    return _STARS[key]
+
+
+def _build_star_schema(spark: SparkSession, data_dir: str, as_of: str) -> star_ops.Star:
     rows = star_rows(spark, data_dir, as_of)
     star = star_ops.build_star(rows, as_of=as_of)
     view = _stage(spark, data_dir, f"star_view-{_tag(as_of)}", lambda: star.view)
