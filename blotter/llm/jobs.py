@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontaminate, labels, pii, quality, secrets, tokens, toxicity
+from blotter.llm import decontaminate, labels, line_dedup, pii, quality, secrets, sharding, tokens, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,17 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE)
 
 
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, out of 64."""
+    docs = table(spark, data_dir, "documents").select("doc_id")
+    return sharding.assign_shards(docs, "doc_id", [f"shard-{k:02d}" for k in range(sharding.SHARDS)])
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without passages that stand in an earlier document, and the number of lines removed."""
+    return line_dedup.remove_repeated_chunks(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded bytes of every document."""
     return tokens.token_digests(table(spark, data_dir, "documents"), rank_file())
