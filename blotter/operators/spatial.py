@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.graph import connected_components
 from blotter.session import checkpoint_dir
 
 NEIGHBOURS = [(di, dj) for di in range(-2, 3) for dj in range(-2, 3)]
@@ -47,38 +48,6 @@ def _offsets(column_pairs: list[tuple[int, int]]) -> Column:
     return F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in column_pairs])
 
 
-def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components by min-label propagation with pointer jumping.
-
-    ``nodes`` has a ``node`` column, ``edges`` has ``src``/``dst`` (both
-    directions). Each round takes the smallest label among a node's
-    neighbours, then jumps each label to its own label; the table is
-    checkpointed to the shared checkpoint folder every round so lineage
-    stays short and a lost executor only repeats one round. Stops when no
-    label changes. Returns ``node, comp`` with ``comp`` the component's
-    smallest node.
-    """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nb = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_nl"))
-        step = labels.join(nb, "node", "left").select(
-            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_nl", "label")).alias("label")
-        )
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.col("a._old").alias("_old"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        ).checkpoint()
-        # The change test reads the checkpointed table, so it costs no recomputation.
-        changed = jump.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jump.drop("_old")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "comp")
-
-
 def dbscan(points: DataFrame, eps: float = 0.01, min_samples: int = 20) -> DataFrame:
     """Label every row with its DBSCAN cluster (numbered from 0) or -1 for noise.
 
@@ -125,11 +94,12 @@ def dbscan(points: DataFrame, eps: float = 0.01, min_samples: int = 20) -> DataF
     links = probe_c.join(core.select("ci", "cj", F.col("cell").alias("dst"), "latitude", "longitude"), ["ci", "cj"]).where(
         _dist(F.col("plat"), F.col("plon"), F.col("latitude"), F.col("longitude")) <= eps2
     ).select("src", "dst").distinct()
-    nodes = core.select(F.col("cell").alias("node")).distinct()
-    comps = _components(links, nodes)
+    # A cell without links is a cluster of its own.
+    comps = core.select("cell").distinct().join(connected_components(links).withColumnRenamed("node", "cell"), "cell", "left")
+    comps = comps.select("cell", F.coalesce("component", "cell").alias("comp"))
 
     # Number clusters by their smallest core coordinate.
-    core_c = core.join(comps.withColumnRenamed("node", "cell"), "cell")
+    core_c = core.join(comps, "cell")
     firsts = core_c.groupBy("comp").agg(F.min(F.struct("latitude", "longitude")).alias("_first"))
     numbered = firsts.withColumn("cluster", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int")).select("comp", "cluster")
     core_lab = core_c.join(numbered, "comp").select("ci", "cj", "latitude", "longitude", "cluster")
