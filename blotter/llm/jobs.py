@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontaminate, labels, line_dedup, pii, quality, secrets, sharding, tokens, toxicity
+from blotter.llm import decontaminate, embedding_dedup, labels, line_dedup, near_dups, pii, quality, secrets, sharding, tokens, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +35,16 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_chunks(table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles."""
+    return near_dups.near_duplicates(table(spark, data_dir, "documents"), percent=85)
+
+
+def group_near_equal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 and more."""
+    return embedding_dedup.near_equal_vectors(table(spark, data_dir, "embeddings"))
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded bytes of every document."""
     return tokens.token_digests(table(spark, data_dir, "documents"), rank_file())

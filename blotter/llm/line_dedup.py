@@ -38,7 +38,7 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     line = F.posexplode(F.transform(_lines(F.col(text)), lambda x: F.struct(
         F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words"))))
     lines = _keyed(docs, doc_id, text).select(*ROW, line.alias("at", "l")).select(*ROW, "at", "l.line", "l.words")
-    twice = lines.groupBy("line").count().where("count > 1").select("line")
+    twice = _sized(lines.groupBy("line").count().where("count > 1").select("line"))
     in_doc = Window.partitionBy(*ROW).orderBy("at")
     last = F.lag("line").over(in_doc)
     ends = F.pmod(F.xxhash64(last, F.lag("line", 2).over(in_doc)), F.lit(ENDS_ONE_IN)) == 0
@@ -52,10 +52,15 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return chunks.join(first, "chunk")
 
 
+def _sized(rows: DataFrame) -> DataFrame:
+    """Written once; broadcast in joins only if a count proves it short, so a very common key can't crowd one task."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _with_cuts(docs: DataFrame, cuts: DataFrame, how: str) -> DataFrame:
-    """Join documents with a list per document; a list that a count proves short is broadcast, so texts stay where they are."""
-    cuts = cuts.select(F.col("_id").alias("_cut_id"), F.col("_hash").alias("_cut_hash"), "cuts").checkpoint()
-    side = F.broadcast(cuts) if cuts.count() <= BROADCAST_ROWS else cuts
+    """Join documents with a list per document; a short list is broadcast, so texts stay where they are."""
+    side = _sized(cuts.select(F.col("_id").alias("_cut_id"), F.col("_hash").alias("_cut_hash"), "cuts"))
     return docs.join(side, docs["_id"].eqNullSafe(side["_cut_id"]) & (docs["_hash"] == side["_cut_hash"]), how).drop("_cut_id", "_cut_hash")
 
 
