@@ -34,7 +34,7 @@ from blotter.llm.texts import WIDTH, distinct, mix, slices, text_shingles
 from blotter.operators.graph import connected_components
 from blotter.session import checkpoint_dir
 
-COORDINATES, BRANCHES, DEPTH, NODE_SIZE = 64, 2, 3, 200
+COORDINATES, BRANCHES, DEPTH, NODE_SIZE = 64, 2, 2, 2000
 BROADCAST_ROWS = 1_000_000
 _RNG = np.random.default_rng(64)
 _FACTOR = _RNG.integers(0, 1 << 31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -116,14 +116,18 @@ def _alike(percent: int, width: int):
         hashes, at = text_shingles(group.column("text"), width)
         sets = [distinct(hashes[a:b]) for a, b in zip(at, at[1:])]
         size = np.array([len(s) for s in sets])
-        flat, at = np.concatenate(sets), np.concatenate(([0], np.cumsum(size)))[:-1]
+        # Shingles by small numbers: a table then tells for each shingle of the group whether document i has it.
+        known, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        flat, at, has = flat.astype(np.int32), np.concatenate(([0], np.cumsum(size))), np.zeros(len(known), np.uint8)
         src, dst = [], []
         for i in range(len(ids) - 1):
             rest = np.flatnonzero(part[i + 1:] != part[i]) + i + 1
             if not len(rest):
                 continue
-            place = np.minimum(np.searchsorted(sets[i], flat[at[i + 1]:]), size[i] - 1)
-            both = np.add.reduceat(sets[i][place] == flat[at[i + 1]:], at[i + 1:] - at[i + 1])[rest - i - 1]
+            own, lo = flat[at[i]:at[i + 1]], at[rest[0]]
+            has[own] = 1
+            both = np.add.reduceat(has[flat[lo:]], at[rest[0]:-1] - lo, dtype=np.int64)[rest - rest[0]]
+            has[own] = 0
             for j in rest[100 * both >= percent * (size[i] + size[rest] - both)]:
                 if part[j] != part[i]:
                     src.append(ids[i])

@@ -27,8 +27,9 @@ from blotter.llm.texts import slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 LONG = 256
+SIDE_BY_SIDE = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -114,8 +115,9 @@ class Encoder:
                 by_size.setdefault((len(data) - 1).bit_length(), []).append((piece, data))
         self._remember([p for p, _ in whole], np.array([r for _, r in whole]), np.ones(len(whole), int))
         for bits, members in by_size.items():
-            for lo in range(0, len(members), 20_000):
-                part = members[lo:lo + 20_000]
+            side_by_side = SIDE_BY_SIDE >> bits
+            for lo in range(0, len(members), side_by_side):
+                part = members[lo:lo + side_by_side]
                 self._remember([p for p, _ in part], *self._merge([d for _, d in part], 1 << bits))
 
     def _remember(self, pieces: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
