@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = labels.join(seen, "node").select("node", F.col("label").alias("_old"), F.least("label", "_near").alias("_new"))
         far = labels.select(F.col("node").alias("_new"), F.col("label").alias("_far"))
         labels = step.join(far, "_new").select("node", "_old", F.least("_new", "_far").alias("label")).checkpoint()
-        changed = labels.where(F.col("label") != F.col("_old")).limit(1).count()
+        changed = labels.agg(F.count_if(F.col("label") != F.col("_old"))).first()[0]
         labels = labels.drop("_old")
         if not changed:
             return labels.withColumnRenamed("label", "component")
