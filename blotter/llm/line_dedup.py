@@ -44,10 +44,13 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ends = F.pmod(F.xxhash64(last, F.lag("line", 2).over(in_doc)), F.lit(ENDS_ONE_IN)) == 0
     long_line = (F.col("words") >= LONG_LINE) | (F.lag("words").over(in_doc) >= LONG_LINE)
     new = F.coalesce((F.col("at") != F.lag("at").over(in_doc) + 1) | ends | long_line, F.lit(True))
-    runs = lines.join(twice, "line").dropDuplicates([*ROW, "at"]).withColumn("_new", new.cast("int")).withColumn("_run", F.sum("_new").over(in_doc))
-    chunks = runs.groupBy(*ROW, "_run").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("lines"), F.sum("words").alias("words"),
+    gap = F.coalesce(F.col("at") != F.lag("at").over(in_doc) + 1, F.lit(True)).cast("int")
+    runs = lines.join(twice, "line").dropDuplicates([*ROW, "at"]).withColumns({"_new": new.cast("int"), "_gap": gap})
+    runs = runs.withColumns({"_chunk": F.sum("_new").over(in_doc), "_run": F.sum("_gap").over(in_doc)})
+    runs = runs.withColumn("_words", F.sum("words").over(Window.partitionBy(*ROW, "_run")))
+    chunks = runs.groupBy(*ROW, "_chunk").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("lines"), F.max("_words").alias("words"),
                                             F.xxhash64(F.sort_array(F.collect_list(F.struct("at", "line")))["line"]).alias("chunk"))
-    chunks = chunks.where(F.col("words") >= least_words).drop("_run", "words")
+    chunks = chunks.where(F.col("words") >= least_words).drop("_chunk", "words")
     first = chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*ROW, "at")).alias("first")).where("_n > 1").drop("_n")
     return chunks.join(first, "chunk")
 
@@ -67,8 +70,8 @@ def _with_cuts(docs: DataFrame, cuts: DataFrame, how: str) -> DataFrame:
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """All rows with their columns, repeated chunks cut from ``text``, and ``removed_lines`` added (replaced if present).
 
-    Chunks of fewer than ``least_words`` words stay, as do null and empty
-    texts. A later copy of a whole document ends up empty.
+    Runs of repeated lines with fewer than ``least_words`` words stay, as do
+    null and empty texts. A later copy of a whole document ends up empty.
     """
     checkpoint_dir(docs.sparkSession)
     source = _keyed(docs.drop("removed_lines"), doc_id, text)

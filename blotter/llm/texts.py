@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 WIDTH = 5
 
 _SPACE = np.zeros(256, bool)
@@ -101,7 +101,7 @@ def shingles(words: np.ndarray, at: np.ndarray, width: int = WIDTH) -> tuple[np.
     count = np.diff(at)
     n = len(words)
     sums = np.zeros(n, np.uint64)
-    for k in range(width):
+    for k in range(min(width, n)):
         sums[:n - k] += words[k:] * _PLACE[k]
     keep = np.zeros(n + 1, np.int64)
     full = count >= width

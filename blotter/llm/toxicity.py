@@ -148,8 +148,8 @@ class ToxicityNetwork:
         hashes, some, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         x = self.inputs(self.words(hashes), first_chars(data, starts[some], ends[some]))
         first, size, text = windows(words_at)
-        for lo in range(0, len(first), 4096):
-            part = slice(lo, lo + 4096)
+        for lo in range(0, len(first), 1024):
+            part = slice(lo, lo + 1024)
             index = which[np.minimum(first[part, None] + np.arange(WINDOW), len(which) - 1)]
             np.maximum.at(out, text[part], self.forward(x, index, size[part]))
         return out
