@@ -1,45 +0,0 @@
-"""Reusable Spark column expressions for incident data."""
-
-from blotter.functions.columns import (
-    area_code,
-    calendar_columns,
-    half_up_ratio,
-    in_bbox,
-    int_mean,
-    location_category,
-    null_safe_key,
-    offense_category,
-    parse_incident_time,
-    parse_iso_time,
-    parse_us_time,
-    rate_pct,
-    row_text,
-    severity,
-    shift_period,
-    strip_ws,
-    time_of_day,
-    title_case,
-    whole_days_between,
-)
-
-__all__ = [
-    "area_code",
-    "calendar_columns",
-    "half_up_ratio",
-    "in_bbox",
-    "int_mean",
-    "location_category",
-    "null_safe_key",
-    "offense_category",
-    "parse_incident_time",
-    "parse_iso_time",
-    "parse_us_time",
-    "rate_pct",
-    "row_text",
-    "severity",
-    "shift_period",
-    "strip_ws",
-    "time_of_day",
-    "title_case",
-    "whole_days_between",
-]

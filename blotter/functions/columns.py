@@ -53,8 +53,19 @@ def parse_incident_time(c: str | Column) -> Column:
 
 
 def format_us_time(c: str | Column) -> Column:
-    """Format a timestamp back into the export's ``MM/dd/yyyy hh:mm:ss AM/PM`` text."""
-    return F.date_format(_col(c), "MM/dd/yyyy hh:mm:ss a")
+    """Format a zone-less timestamp back into the export's ``MM/dd/yyyy hh:mm:ss AM/PM`` text.
+
+    Built from the time's own parts: formatting through the session's time
+    zone would move times that a clock change skips.
+    """
+    t = _col(c)
+
+    def two(part: Column) -> Column:
+        return F.lpad(part.cast("string"), 2, "0")
+
+    day = F.concat_ws("/", two(F.month(t)), two(F.dayofmonth(t)), F.lpad(F.year(t).cast("string"), 4, "0"))
+    time = F.concat_ws(":", two((F.hour(t) + 11) % 12 + 1), two(F.minute(t)), two(F.second(t)))
+    return F.when(t.isNotNull(), F.concat_ws(" ", day, time, F.when(F.hour(t) < 12, "AM").otherwise("PM")))
 
 
 def strip_ws(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ def offense_code_reconciliation(raw: DataFrame, codes: DataFrame) -> DataFrame:
     pairs = raw.groupBy("iucr", "primary_type").agg(F.count(F.lit(1)).alias("n"))
     c = F.broadcast(codes.select(F.col("iucr").alias("_code"), F.col("primary_type").alias("_ctype"), F.col("active").alias("_active")))
     direct = pairs.join(c, F.col("iucr") == F.col("_code"), "left")
-    padded_code = F.lpad(F.col("iucr"), 4, "0")
+    padded_code = F.when(F.length("iucr") < 4, F.lpad("iucr", 4, "0")).otherwise(F.col("iucr"))
     c2 = F.broadcast(codes.select(F.col("iucr").alias("_pcode"), F.col("primary_type").alias("_ptype"), F.col("active").alias("_pactive")))
     both = direct.join(c2, F.col("_code").isNull() & (padded_code == F.col("_pcode")), "left")
     matched = F.coalesce(F.col("_code"), F.col("_pcode"))

@@ -114,7 +114,7 @@ def location_category_summary(star: Star) -> DataFrame:
 
 
 def yoy_change(star: Star) -> DataFrame:
-    """Latest year's count per type against the type's previous year with facts."""
+    """Latest year's count per type against the type's previous year with facts, largest percent change first."""
     v = star.view
     per = v.groupBy("primary_type", F.year("full_date").alias("year")).agg(_n())
     w = Window.partitionBy("primary_type").orderBy("year")
@@ -125,7 +125,7 @@ def yoy_change(star: Star) -> DataFrame:
     return out.select(
         "primary_type", F.col("year").cast("int"), F.col("n").alias("incident_count"),
         F.col("prev").alias("prev_year_count"), change.alias("yoy_change_percent"),
-    ).orderBy(F.abs(F.col("incident_count") - F.col("prev_year_count")).desc(), "primary_type")
+    ).orderBy(F.abs("yoy_change_percent").desc(), "primary_type")
 
 
 def _top_types(v: DataFrame, k: int) -> DataFrame:

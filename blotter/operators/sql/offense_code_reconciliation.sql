@@ -6,4 +6,4 @@ SELECT p.iucr, p.primary_type, p.n, coalesce(c.iucr, c2.iucr) AS matched_code,
          ELSE 'ok' END AS status
 FROM (SELECT iucr, primary_type, count(*) AS n FROM incident_reports GROUP BY 1, 2) p
 LEFT JOIN offense_codes c ON p.iucr = c.iucr
-LEFT JOIN offense_codes c2 ON c.iucr IS NULL AND lpad(p.iucr, 4, '0') = c2.iucr
+LEFT JOIN offense_codes c2 ON c.iucr IS NULL AND (CASE WHEN length(p.iucr) < 4 THEN lpad(p.iucr, 4, '0') ELSE p.iucr END) = c2.iucr

@@ -6,4 +6,4 @@ FROM (
     FROM (SELECT primary_type, CAST(year(full_date) AS INTEGER) AS year, count(*) AS n FROM facts GROUP BY 1, 2)
 )
 WHERE year = (SELECT max(year(full_date)) FROM facts) AND prev IS NOT NULL
-ORDER BY abs(n - prev) DESC, primary_type
+ORDER BY abs(yoy_change_percent) DESC, primary_type

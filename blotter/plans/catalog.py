@@ -28,7 +28,7 @@ from blotter.operators import explore as eda
 from blotter.operators import profile as prof
 from blotter.operators import reports as rep
 from blotter.operators import star as star_ops
-from blotter.session import scratch_path
+from blotter.session import read_if_exists, scratch_path
 from blotter.sources import export_lines, files, tables, warehouse
 
 
@@ -393,8 +393,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = clf.stratified_split(clf.classifier_dataset(clean_table(spark, data_dir)))
-    return clf.standardize_features(split.where("split = 'train'"))
+    return clf.standardize_features(clf.classifier_dataset(clean_table(spark, data_dir)))
 
 
 _FITTED: dict[tuple[str, str, str], tuple[str, str]] = {}
@@ -649,25 +648,19 @@ def model_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     return summary
 
 
-def export_ingest_job(spark: SparkSession, data_dir: str, raw_table: str, ledger: str) -> DataFrame:
+def export_ingest_job(spark: SparkSession, data_dir: str, raw_table: str) -> DataFrame:
     """Appends valid export lines to a raw incident table; a rerun over the same files adds nothing.
 
-    ``ledger`` records the (file, line) pairs already appended; new lines are
-    found with an anti-join against it, appended, then added to the ledger.
+    Stored rows carry their file and line, and an anti-join against them finds
+    the new lines, so rows and the record of what was loaded are one write.
     Rejected lines are returned for quarantine.
     """
     lines = tables.read_export_lines(spark, data_dir)
     valid = export_lines.ingest_export_files(lines)
-    try:
-        seen = spark.read.parquet(ledger)
-        fresh = valid.join(seen, ["file_name", "line_no"], "left_anti")
-    except Exception:
-        fresh = valid
-    staged = scratch_path(spark, f"ingest-{hashlib.sha1(ledger.encode()).hexdigest()[:12]}")
-    fresh.write.mode("overwrite").parquet(staged)
-    fresh = spark.read.parquet(staged)
-    fresh.select(*tables.RAW_COLUMNS).write.mode("append").parquet(raw_table)
-    fresh.select("file_name", "line_no").write.mode("append").parquet(ledger)
+    stored = read_if_exists(spark, raw_table)
+    if stored is not None:
+        valid = valid.join(stored.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    valid.write.mode("append").parquet(raw_table)
     return export_lines.export_line_rejects(lines)
 
 
@@ -692,6 +685,6 @@ def beat_workload_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspot_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly incidents and mean severity of each hotspot cluster among the recent points."""
-    pts = spatial.recent_geo_points(clean_ops.geo_subset(clean_table(spark, data_dir)))
+    """Monthly incidents and mean severity of each hotspot cluster over all valid points."""
+    pts = spatial.recent_geo_points(clean_ops.geo_subset(clean_table(spark, data_dir)), n=None)
     return spatial.hotspot_monthly_activity(spatial.dbscan(pts))

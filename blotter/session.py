@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +53,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def read_if_exists(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None if there is no such path; any other read error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def broadcast_if_small(df, max_rows: int):
     """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
 

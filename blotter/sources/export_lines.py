@@ -17,9 +17,10 @@ HEADER = (
     "ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,Arrest,Domestic,"
     "Beat,District,Ward,Community Area,FBI Code,X Coordinate,Y Coordinate,Year,Updated On,Latitude,Longitude,Location"
 )
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-LINE_RE = rf"^{FIELD}(?:,{FIELD})*$"
-FIELD_AFTER_COMMA = rf',("(?:[^"]|"")*"|[^,"]*)'
+# Possessive loops keep the matcher's stack flat on very long fields and lines.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+LINE_RE = rf"^{FIELD}(?:,{FIELD})*+\z"
+FIELD_AFTER_COMMA = rf',("(?:[^"]++|"")*+"|[^,"]*+)'
 ID_RE = r"^-?\d+$"
 FLAG_RE = r"^(?i)(true|false)?$"
 DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -35,7 +36,7 @@ def _unquote(f: Column) -> Column:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines with one trailing carriage return removed, minus empty lines and header lines."""
-    x = lines.withColumn("_text", F.regexp_replace("line", r"\r$", ""))
+    x = lines.withColumn("_text", F.regexp_replace("line", r"\r\z", ""))
     return x.where((F.col("_text") != "") & (F.col("line_no") != 1) & (F.col("_text") != HEADER))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import columns as C
 from blotter.operators import revisions as rev
+from blotter.session import read_if_exists
 from blotter.sources.tables import RAW_COLUMNS, REVISION_SCHEMA
 
 BUCKETS = 64
@@ -37,11 +38,8 @@ def _bucket(buckets: int = BUCKETS) -> Column:
 def initialize_state(base: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
     """Write the starting current-state table (one row per id) unless it already exists."""
     spark = base.sparkSession
-    try:
-        spark.read.parquet(table_dir).limit(1).count()
+    if read_if_exists(spark, table_dir) is not None:
         return
-    except Exception:
-        pass
     state = base.select(
         *RAW_COLUMNS, C.parse_us_time("updated_on").alias("_base_u"),
         F.lit(None).cast("timestamp_ntz").alias("_applied_at"), F.lit(None).cast("bigint").alias("_applied_cid"),
@@ -116,63 +114,33 @@ def start_revision_merge(
     return writer.start()
 
 
-def _upsert_windows(result_dir: str, staging_root: str):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        start = _instant_to_wall_clock(F.col("window.start"))
-        rows = batch.select(start.alias("window_start"), "kind", F.col("count").alias("changes"), F.to_date(start).alias("day"))
-        days = [r["day"] for r in rows.select("day").distinct().collect()]  # days touched by this batch
-        if not days:
-            return
-        try:
-            old = spark.read.parquet(result_dir).where(F.col("day").isin(days))
-            keep = old.join(rows.select("window_start", "kind"), ["window_start", "kind"], "left_anti")
-            merged = keep.select("window_start", "kind", "changes", "day").unionByName(rows)
-        except Exception:
-            merged = rows
-        staged = os.path.join(staging_root, f"batch-{batch_id}")
-        merged.write.mode("overwrite").partitionBy("day").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(result_dir)
-
-    return upsert
-
-
-def _wall_clock_instant(ntz: Column) -> Column:
-    """The zone-less wall-clock time as an instant on the UTC time line, so hour windows follow wall-clock hours."""
-    secs = F.datediff(F.to_date(ntz), F.lit("1970-01-01").cast("date")).cast("decimal(20,0)") * 86400 + (
-        F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.extract(F.lit("SECOND"), ntz)
-    )
-    return F.timestamp_micros((secs * 1_000_000).cast("bigint"))
-
-
-def _instant_to_wall_clock(ts: Column) -> Column:
-    """Inverse of ``_wall_clock_instant``: the UTC wall clock of an instant, zone-less."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=(F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)"))
-
-
-def activity_window_counts(stream: DataFrame, lateness_days: int = 7) -> DataFrame:
-    """Hourly counts of distinct changes per kind by change time, dropping changes over the lateness bound."""
-    s = stream.withColumn("kind", F.lower(C.strip_ws("change_kind")))
+def countable_changes(changes: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """``change_id, window_start, kind`` of changes that arrived within the lateness bound; hours follow the wall clock."""
     late = rev.seconds_between(F.col("changed_at"), F.col("received_at")) > lateness_days * 86400
-    s = s.where(~late).withColumn("event_time", _wall_clock_instant(F.col("changed_at")))
-    s = s.withWatermark("event_time", f"{lateness_days} days").dropDuplicatesWithinWatermark(["change_id"])
-    return s.groupBy(F.window("event_time", "1 hour"), "kind").count()
+    hour = F.to_date("changed_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("changed_at"))
+    return changes.where(~late).select("change_id", hour.alias("window_start"), F.lower(C.strip_ws("change_kind")).alias("kind"))
 
 
 def start_activity_windows(
     spark: SparkSession, source_dir: str, result_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
     available_now: bool = True, lateness_days: int = 7,
 ) -> StreamingQuery:
-    """Maintain hourly change counts per kind in ``result_dir`` (Parquet partitioned by day)."""
+    """Store what ``activity_windows_table`` counts: the distinct changes of each micro-batch, in a folder per batch.
+
+    A replayed batch replaces its own folder. No watermark drops changes, so
+    the counts don't depend on the order in which files arrive.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        countable_changes(batch, lateness_days).dropDuplicates(["change_id"]).write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
+
     stream = spark.readStream.schema(REVISION_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    counts = activity_window_counts(stream, lateness_days)
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_windows(result_dir, os.path.join(checkpoint, "staging"))).option(
-        "checkpointLocation", os.path.join(checkpoint, "progress")
-    )
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", os.path.join(checkpoint, "progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def activity_windows_table(spark: SparkSession, result_dir: str) -> DataFrame:
-    df = spark.read.parquet(result_dir)
-    return df.select("window_start", "kind", F.col("changes").cast("bigint")).orderBy("window_start", "kind")
+    """Hourly counts of distinct changes per kind; a change delivered in several batches counts once."""
+    changes = spark.read.parquet(result_dir).dropDuplicates(["change_id"])
+    return changes.groupBy("window_start", "kind").agg(F.count(F.lit(1)).alias("changes")).orderBy("window_start", "kind")
