@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,27 +20,30 @@ def is_held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == 0
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[list[tuple[str, int]], float]:
-    """Up to ``most`` texts with their labels, half of them of each label where there are enough, and a correction.
+def trained(docs: DataFrame, labels: DataFrame, label: str, most: int, train: Callable[[list[tuple[str, int]], float], Any]) -> Any:
+    """The model that ``train`` fits to up to ``most`` labelled texts, half of them of each label where there are enough.
 
     Only labels 0 and 1 of documents outside the held-out fold count. The
     sample is the ids with the smallest hashes, so it doesn't depend on the
     order or partitioning of the tables. Rows without a text are left out.
-    The correction turns the log-odds of a model fitted to the balanced
-    sample into those of all labelled documents.
+    ``train`` runs in one task, since the sample is bounded, and also gets the
+    correction from the log-odds of the balanced sample to those of all
+    labelled documents. Only the model reaches the driver.
     """
     known = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     known = known.dropDuplicates(["doc_id"])
     by_hash = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2) for value in (0, 1)]
-    picked = by_hash[0].unionByName(by_hash[1])
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.length("text") > 0)
-    rows = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "text", "label").collect()
-    sample = [(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["text"]))]
+    sample = texts.join(F.broadcast(by_hash[0].unionByName(by_hash[1])), "doc_id").select("doc_id", "text", "label")
     every = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    ones = sum(y for _, y in sample)
-    if not 0 < ones < len(sample):
-        return sample, 0.0
-    return sample, math.log(every[1] / every[0]) - math.log(ones / (len(sample) - ones))
+
+    def run(batches):
+        rows = sorted((r["doc_id"], r["text"], r["label"]) for batch in batches for r in batch.to_pylist())
+        ones = sum(y for _, _, y in rows)
+        correction = math.log(every[1] / every[0]) - math.log(ones / (len(rows) - ones)) if 0 < ones < len(rows) else 0.0
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(train([(t, y) for _, t, y in rows], correction))], pa.binary())})
+
+    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first()["model"])
 
 
 def with_scores(docs: DataFrame, start, text: str = "text", column: str = "score") -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from blotter.llm.crf import Crf
-from blotter.llm.labels import training_texts, with_scores
+from blotter.llm.labels import trained, with_scores
 from blotter.llm.texts import flat, word_hashes, word_spans
 
 MOST_LABELLED = 3000
@@ -109,5 +109,5 @@ def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, most:
     The model learns from up to ``most`` labelled documents of ``labelled``.
     Empty and null texts get the share of good documents among the labelled ones.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train_quality(*training_texts(labelled, labels, "quality", most)))
+    model = docs.sparkSession.sparkContext.broadcast(trained(labelled, labels, "quality", most, train_quality))
     return with_scores(docs, lambda: model.value.score, column=column)

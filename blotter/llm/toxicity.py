@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.llm.labels import training_texts, with_scores
+from blotter.llm.labels import trained, with_scores
 from blotter.llm.texts import distinct, flat, word_hashes, word_spans
 
 WINDOW, STRIDE = 48, 32
@@ -212,5 +212,5 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, most
 
     The network learns from up to ``most`` labelled documents of ``labelled``.
     """
-    net = docs.sparkSession.sparkContext.broadcast(train_toxicity(*training_texts(labelled, labels, "toxic", most)))
+    net = docs.sparkSession.sparkContext.broadcast(trained(labelled, labels, "toxic", most, train_toxicity))
     return with_scores(docs, lambda: net.value.score, column=column)
