@@ -53,6 +53,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a table that the calling job itself wrote under ``scratch_path``; works on every file system Spark can write to."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_if_exists(spark: SparkSession, path: str):
     """The Parquet table at ``path``, or None if there is no such path; any other read error is raised."""
     try:
