@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -90,13 +91,18 @@ class Encoder:
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.large_binary())
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
-        # Rank of the token that two neighbouring tokens make, by the pair of their ids.
-        pairs = {ranks[t[:k]] * len(tokens) + ranks[t[k:]]: rank
-                 for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
-        self.pairs = np.array(sorted(pairs))
-        self.pair_ranks = np.array([pairs[p] for p in self.pairs.tolist()])
         self.forget()
 
+    @cached_property
+    def merges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of ids that make a token, sorted, and its rank; built by the first piece to merge, so tasks that only decode don't hold it."""
+        ranks, n = self.ranks, len(self.tokens)
+        pairs = {ranks[t[:k]] * n + ranks[t[k:]]: rank
+                 for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
+        keys = np.fromiter(pairs, np.int64, len(pairs))
+        order = np.argsort(keys)
+        return keys[order], np.fromiter(pairs.values(), np.int64, len(pairs))[order]
+
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -127,9 +133,9 @@ class Encoder:
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merged pair, or the number of tokens if there is none."""
-        key = left * len(self.tokens) + right
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == key, self.pair_ranks[at], len(self.tokens))
+        key, (pairs, ranks) = left * len(self.tokens) + right, self.merges
+        at = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
+        return np.where(pairs[at] == key, ranks[at], len(self.tokens))
 
     def _merge(self, pieces: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces of at most ``size`` bytes, in a row, and their counts; each piece has its own segment tree, a row of ``tree``."""
