@@ -1,25 +1,25 @@
-"""Remove passages that repeat across documents, as content-defined chunks of lines.
-
-A chunk is a run of neighbouring lines that each occur more than once in the
-corpus. Within such a run a rolling hash over the last lines' hashes decides
-where a chunk ends, so the same passage is cut in the same places wherever it
-stands, whatever comes before it. Long lines are chunks of their own. Of
-equal chunks the first (by document id, then place) stays; the others are
-removed once their bytes prove equal to the first one's.
-
-Only hashes of lines are shuffled. Texts move in the comparison of repeated
-chunks, and whole ones only if the list of touched documents is too long to
-broadcast.
+"""Remove passages that an earlier document, or an earlier place of the same one, holds too.
+
+A passage is a run of lines with at least ``least_words`` words; blank lines
+between them don't count. From every line the shortest such run is taken in
+either direction. Where it ends depends on its own lines alone, so a repeated
+passage gives the same runs wherever it stands, and together they cover it
+from its first to its last line. Of equal runs the first (by document id, then
+place) stays and the lines of the others go.
+
+Runs are compared by SHA-256 digests of their lines. Only hashes of lines are
+shuffled, and digests of those lines that occur more than once; whole texts
+move only if the list of touched documents is too long to broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.session import checkpoint_dir
 
-LONG_LINE, LEAST_WORDS, ENDS_ONE_IN = 50, 25, 4
+LEAST_WORDS = 25
 BROADCAST_ROWS = 1_000_000
 ROW = ["_id", "_hash"]
 
@@ -33,26 +33,42 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """Chunks whose line hashes occur more than once: ``_id, _hash, at, lines, chunk`` and the first place ``first``."""
-    line = F.posexplode(F.transform(_lines(F.col(text)), lambda x: F.struct(
-        F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words"))))
-    lines = _keyed(docs, doc_id, text).select(*ROW, line.alias("at", "l")).select(*ROW, "at", "l.line", "l.words")
-    twice = _sized(lines.groupBy("line").count().where("count > 1").select("line"))
-    in_doc = Window.partitionBy(*ROW).orderBy("at")
-    last = F.lag("line").over(in_doc)
-    ends = F.pmod(F.xxhash64(last, F.lag("line", 2).over(in_doc)), F.lit(ENDS_ONE_IN)) == 0
-    long_line = (F.col("words") >= LONG_LINE) | (F.lag("words").over(in_doc) >= LONG_LINE)
-    new = F.coalesce((F.col("at") != F.lag("at").over(in_doc) + 1) | ends | long_line, F.lit(True))
-    gap = F.coalesce(F.col("at") != F.lag("at").over(in_doc) + 1, F.lit(True)).cast("int")
-    runs = lines.join(twice, "line").dropDuplicates([*ROW, "at"]).withColumns({"_new": new.cast("int"), "_gap": gap})
-    runs = runs.withColumns({"_chunk": F.sum("_new").over(in_doc), "_run": F.sum("_gap").over(in_doc)})
-    runs = runs.withColumn("_words", F.sum("words").over(Window.partitionBy(*ROW, "_run")))
-    chunks = runs.groupBy(*ROW, "_chunk").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("lines"), F.max("_words").alias("words"),
-                                            F.xxhash64(F.sort_array(F.collect_list(F.struct("at", "line")))["line"]).alias("chunk"))
-    chunks = chunks.where(F.col("words") >= least_words).drop("_chunk", "words")
-    first = chunks.groupBy("chunk").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*ROW, "at")).alias("first")).where("_n > 1").drop("_n")
-    return chunks.join(first, "chunk")
+def _words(line: Column) -> Column:
+    """Words of a line, 0 if it is blank."""
+    return F.when(F.trim(line) == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+
+
+def _repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Lines that occur more than once: ``_id, _hash``, number ``n`` among the lines with words, place ``at``, ``words, digest``."""
+    lines = _lines(F.col(text))
+    twice = _sized(docs.select(F.explode(F.transform(lines, lambda x: F.xxhash64(x))).alias("line")).groupBy("line").count().where("count > 1").select("line"))
+    full = F.filter(F.transform(lines, lambda x, i: F.struct(
+        i.alias("at"), F.xxhash64(x).alias("line"), _words(x).alias("words"), F.sha2(x, 256).alias("digest"))), lambda x: x["words"] > 0)
+    found = _keyed(docs, doc_id, text).select(*ROW, F.posexplode(full).alias("n", "l")).select(*ROW, "n", "l.*").join(twice, "line").drop("line")
+    return found.withColumn("_last", F.lag("n").over(Window.partitionBy(*ROW).orderBy("n"))).where("_last is null or _last < n").drop("_last")
+
+
+def _shortest(frame: WindowSpec) -> Column:
+    return F.struct(F.min("n").over(frame).alias("n"), F.max("n").over(frame).alias("to_n"), F.min("at").over(frame).alias("at"), F.max("at").over(frame).alias("to"),
+                    F.sum("words").over(frame).alias("words"), F.unhex(F.sha2(F.array_join(F.collect_list("digest").over(frame), ""), 256)).alias("run"))
+
+
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Lines to remove, as ranges that don't touch: ``_id, _hash``, first line ``at`` and last line ``to``."""
+    in_doc, in_part = Window.partitionBy(*ROW).orderBy("n"), Window.partitionBy(*ROW, "_part")
+    lines = _repeated_lines(docs, doc_id, text).withColumn("_part", F.col("n") - F.row_number().over(in_doc))
+    lines = lines.withColumn("_end", F.sum("words").over(in_part.orderBy("n"))).withColumn("_start", F.col("_end") - F.col("words"))
+    ahead, back = in_part.orderBy("_start").rangeBetween(0, least_words - 1), in_part.orderBy("_end").rangeBetween(1 - least_words, 0)
+    runs = lines.select(*ROW, _shortest(ahead).alias("ahead"), _shortest(back).alias("back")).select(*ROW, F.explode(F.array("ahead", "back")).alias("r"))
+    runs = runs.select(*ROW, "r.*").where(F.col("words") >= least_words).drop("words").checkpoint()
+
+    first = runs.groupBy("run").agg(F.min(F.struct(*ROW, "n")).alias("first"), F.max(F.struct(*ROW, "n")).alias("last")).where("first <> last")
+    later = runs.join(_sized(first.drop("last")), "run").where(
+        (F.struct(*ROW) != F.struct("first._id", "first._hash")) | (F.col("n") > F.col("first.n") + F.col("to_n") - F.col("n")))
+    reach = F.max("to_n").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.withColumn("_new", F.coalesce(F.col("n") > reach + 1, F.lit(True)).cast("int"))
+    later = later.withColumn("_range", F.sum("_new").over(in_doc.rowsBetween(Window.unboundedPreceding, 0)))
+    return later.groupBy(*ROW, "_range").agg(F.min("at").alias("at"), F.max("to").alias("to")).drop("_range")
 
 
 def _sized(rows: DataFrame) -> DataFrame:
@@ -68,27 +84,18 @@ def _with_cuts(docs: DataFrame, cuts: DataFrame, how: str) -> DataFrame:
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """All rows with their columns, repeated chunks cut from ``text``, and ``removed_lines`` added (replaced if present).
+    """All rows with their columns, repeated passages cut from ``text``, and ``removed_lines`` added (replaced if present).
 
-    Runs of repeated lines with fewer than ``least_words`` words stay, as do
-    null and empty texts. A later copy of a whole document ends up empty.
+    Repeated passages of fewer than ``least_words`` words stay, as do null and
+    empty texts. A text of which only blank lines are left becomes empty.
     """
     checkpoint_dir(docs.sparkSession)
     source = _keyed(docs.drop("removed_lines"), doc_id, text)
-    chunks = repeated_chunks(docs, doc_id, text, least_words).checkpoint()
-
-    # Bytes of every repeated chunk, then each against the first of its kind.
-    span = F.struct("at", "lines", "chunk", (F.struct(*ROW, "at") == F.col("first")).alias("is_first"))
-    listed = _with_cuts(source.select(*ROW, F.col(text).alias("_text")), chunks.groupBy(*ROW).agg(F.collect_list(span).alias("cuts")), "inner")
-    bytes_ = listed.select(*ROW, _lines(F.col("_text")).alias("_lines"), F.explode("cuts").alias("c")).select(
-        *ROW, "c.*", F.array_join(F.slice("_lines", F.col("c.at") + 1, F.col("c.lines").cast("int")), "\n").alias("body"))
-    firsts = bytes_.where("is_first").select("chunk", F.col("body").alias("_first_body")).dropDuplicates(["chunk"])
-    same = bytes_.where("not is_first").join(firsts, "chunk").where(F.col("body") == F.col("_first_body"))
-    cuts = same.groupBy(*ROW).agg(F.collect_set(F.struct("at", "lines")).alias("cuts"))
-
-    marked = _with_cuts(source, cuts, "left")
-    kept = F.filter(_lines(F.col(text)), lambda _, i: ~F.exists("cuts", lambda c: (i >= c["at"]) & (i < c["at"] + c["lines"])))
-    removed = F.coalesce(F.aggregate("cuts", F.lit(0).cast("long"), lambda n, c: n + c["lines"]), F.lit(0).cast("long"))
+    ranges = repeated_passages(docs, doc_id, text, least_words)
+    marked = _with_cuts(source, ranges.groupBy(*ROW).agg(F.collect_list(F.struct("at", "to")).alias("cuts")), "left")
+    kept = F.filter(_lines(F.col(text)), lambda _, i: ~F.exists("cuts", lambda c: (i >= c["at"]) & (i <= c["to"])))
+    kept = F.when(F.exists(kept, lambda x: F.trim(x) != ""), kept).otherwise(F.array().cast("array<string>"))
+    removed = F.when(F.col("cuts").isNull(), 0).otherwise(F.size(_lines(F.col(text))) - F.size(kept)).cast("long")
     columns = [F.when(F.col("cuts").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c)
                for c in docs.drop("removed_lines").columns]
     return marked.select(*columns, removed.alias("removed_lines"))

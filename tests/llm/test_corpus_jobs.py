@@ -97,6 +97,26 @@ def test_repeated_passages_stay_once_and_other_text_is_untouched(spark):
     assert out[3]["text"] == "" and out[5]["text"] == f"{unique[5]}\nshort line"
 
 
+def test_every_line_of_a_repeated_passage_goes_whatever_stands_around_it(spark):
+    rng = random.Random(8)
+    pool = [" ".join(prose(rng, rng.choice([4, 9, 14, 30]))) for _ in range(14)]
+    docs = {i: [rng.choice(pool) if rng.random() < 0.85 else " ".join(prose(rng, 12)) for _ in range(rng.randint(5, 25))] for i in range(40)}
+    seen, want = {}, {}
+    for i, lines in docs.items():
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if len(" ".join(lines[a:b]).split()) >= line_dedup.LEAST_WORDS:
+                    doc, place = seen.setdefault(tuple(lines[a:b]), (i, a))
+                    if doc != i or place + b - a <= a:
+                        gone |= set(range(a, b))
+        want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone)
+    # Blank lines inside a passage don't hide it.
+    docs[50], want[50] = ["", *[x for line in docs[0] for x in (line, "")]], ("", 2 * len(docs[0]) + 1)
+    frame = spark.createDataFrame([(i, "\n".join(x), "x", 0) for i, x in docs.items()], DOCS)
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.remove_repeated_chunks(frame).collect()} == want
+
+
 def test_lookup_table_is_filled_in_turns(spark):
     names, slots = ["a", "b", "c"], 101
     table = {r["slot"]: r["shard"] for r in sharding.lookup_table(spark, names, slots).collect()}
