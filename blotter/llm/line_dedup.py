@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from blotter.session import checkpoint_dir
 
-LEAST_WORDS = 25
+# A script without spaces has one word a line, so every WORD_BYTES bytes of a line count as a word at least.
+LEAST_WORDS, WORD_BYTES = 25, 8
 BROADCAST_ROWS = 1_000_000
 ROW = ["_id", "_hash"]
 
@@ -33,9 +34,13 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _blank(line: Column) -> Column:
+    return ~line.rlike(r"\S")
+
+
 def _words(line: Column) -> Column:
-    """Words of a line, 0 if it is blank."""
-    return F.when(F.trim(line) == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+    """Runs of anything but white space, or the words that a line's length stands for if those are more; 0 if it is blank."""
+    return F.when(_blank(line), 0).otherwise(F.greatest(F.regexp_count(line, F.lit(r"\S+")), F.floor(F.octet_length(line) / WORD_BYTES).cast("int")))
 
 
 def _repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -94,7 +99,7 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     ranges = repeated_passages(docs, doc_id, text, least_words)
     marked = _with_cuts(source, ranges.groupBy(*ROW).agg(F.collect_list(F.struct("at", "to")).alias("cuts")), "left")
     kept = F.filter(_lines(F.col(text)), lambda _, i: ~F.exists("cuts", lambda c: (i >= c["at"]) & (i <= c["to"])))
-    kept = F.when(F.exists(kept, lambda x: F.trim(x) != ""), kept).otherwise(F.array().cast("array<string>"))
+    kept = F.when(F.exists(kept, lambda x: ~_blank(x)), kept).otherwise(F.array().cast("array<string>"))
     removed = F.when(F.col("cuts").isNull(), 0).otherwise(F.size(_lines(F.col(text))) - F.size(kept)).cast("long")
     columns = [F.when(F.col("cuts").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c)
                for c in docs.drop("removed_lines").columns]

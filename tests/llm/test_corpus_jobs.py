@@ -117,6 +117,12 @@ def test_every_line_of_a_repeated_passage_goes_whatever_stands_around_it(spark):
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.remove_repeated_chunks(frame).collect()} == want
 
 
+@pytest.mark.parametrize("passage", ["\t".join(f"word{i}" for i in range(60)), "\n".join("这是为测试而编写的一段没有空格的文字" * 2 + str(i) for i in range(4))])
+def test_repeated_passages_without_spaces_go_too(spark, passage):
+    frame = spark.createDataFrame([(1, f"{passage}\nfirst end", "x", 0), (2, f"second start\n{passage}", "x", 0)], DOCS)
+    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_chunks(frame).collect()} == {1: f"{passage}\nfirst end", 2: "second start"}
+
+
 def test_lookup_table_is_filled_in_turns(spark):
     names, slots = ["a", "b", "c"], 101
     table = {r["slot"]: r["shard"] for r in sharding.lookup_table(spark, names, slots).collect()}
