@@ -36,10 +36,11 @@ from blotter.session import checkpoint_dir
 
 COORDINATES, BRANCHES, DEPTH, NODE_SIZE = 64, 2, 2, 2000
 BROADCAST_ROWS = 1_000_000
+RECALL = 0.9999
 _RNG = np.random.default_rng(64)
 _FACTOR = _RNG.integers(0, 1 << 31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _RNG.integers(0, 1 << 32, COORDINATES, dtype=np.uint32)
-SKETCH = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary"
+SKETCH = "id bigint, copy bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary"
 
 
 def signatures(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -65,8 +66,8 @@ def sketch_documents(texts: DataFrame, width: int) -> DataFrame:
                         tokens[row] = signature.tobytes()
                 marks = [pa.array(np.array([f(s) for s in sets], np.uint64).view(np.int64))
                          for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mix(s).sum(dtype=np.uint64))]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(size), *marks, pa.array(tokens, pa.binary())],
-                                                 names=["id", "n_shingles", "set_a", "set_b", "signature"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("copy"), pa.array(size), *marks, pa.array(tokens, pa.binary())],
+                                                 names=["id", "copy", "n_shingles", "set_a", "set_b", "signature"])
 
     return texts.mapInArrow(run, SKETCH)
 
@@ -180,13 +181,13 @@ def _shared_nodes(leaf: DataFrame) -> DataFrame:
 
 
 def linked_components(sets: DataFrame, texts: DataFrame, percent: int, width: int, recall: float) -> DataFrame:
-    """``node, component`` of all linked documents. ``sets``: ``id, signature``; ``texts``: ``id, text``."""
+    """``node, component`` of all linked sets. ``sets``: ``id, signature`` and ``doc``, a document with that set; ``texts``: ``doc, text``."""
     found, component = [], None
     for trees in (range(1), range(1, trees_for(percent / 100, recall))):
         members = _shared_nodes(_labelled(leaves(sets, trees), component)).checkpoint()
-        wanted = members.select("id").distinct().checkpoint()
+        wanted = sets.select("id", "doc").join(members.select("id").distinct(), "id").checkpoint()
         side = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-        own = texts.join(side, "id").dropDuplicates(["id"]).checkpoint()
+        own = texts.join(side, "doc").select("id", "text").dropDuplicates(["id"]).checkpoint()
         for tasks in (_tasks, _leftover_tasks):
             groups = tasks(_labelled(members, component)).join(own, "id")
             found.append(in_groups(groups, "task", _alike(percent, width), "src bigint, dst bigint").checkpoint())
@@ -196,30 +197,54 @@ def linked_components(sets: DataFrame, texts: DataFrame, percent: int, width: in
     return component
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH, recall: float = 0.9999, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _judged(docs: DataFrame, percent: int, width: int, recall: float, doc_id: str, text: str) -> DataFrame:
+    """Per row: ``id``, hash of the text ``copy``, ``n_shingles, component_id, kept``."""
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).withColumn("copy", F.xxhash64("text"))
+    sketched = sketch_documents(texts, width).checkpoint()
+    equal, doc = ["n_shingles", "set_a", "set_b"], F.struct("id", "copy")
+    sets = sketched.where("n_shingles > 0 and id is not null").groupBy(*equal).agg(F.min(doc).alias("doc"), F.first("signature").alias("signature"))
+    # An id can hold several texts, so sets get numbers of their own.
+    sets = sets.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    component = linked_components(sets, texts.select(doc.alias("doc"), "text"), percent, width, recall)
+    linked = sets.select("id", "doc").join(component.withColumnRenamed("node", "id"), "id").checkpoint()
+    first = linked.groupBy("component").agg(F.min("doc").alias("first")).checkpoint()
+    named = sets.select("id", "doc", *equal).join(linked.join(first, "component").select("id", "first"), "id", "left")
+    out = sketched.join(named.select(*equal, F.coalesce("first", "doc").alias("first")), equal, "left")
+    return out.select("id", "copy", "n_shingles", F.coalesce("first.id", "id").alias("component_id"), F.coalesce(F.col("first") == doc, F.lit(True)).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH, recall: float = RECALL, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id, kept``.
 
     Two documents are linked if ``100 * common >= percent * all`` of their
     distinct ``width``-word shingles (A-Z case ignored); fewer words make one
     shingle; texts without words link with nothing. ``component_id`` is the
     smallest id reachable through links, itself included, and ``kept`` marks
-    that document. Ids should be unique. A row with a null id joins the
+    that document. Different texts of one id are documents of their own; rows
+    equal in id and text are marked alike. A row with a null id joins the
     component of an equal text; without one its component is null and it is
     kept. Other columns are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    sketched = sketch_documents(texts, width).checkpoint()
-    equal = ["n_shingles", "set_a", "set_b"]
-    sets = sketched.where("n_shingles > 0 and id is not null").groupBy(*equal).agg(F.min("id").alias("id"), F.first("signature").alias("signature")).checkpoint()
-    component = linked_components(sets, texts, percent, width, recall)
-    out = sketched.join(_labelled(sets.select("id", *equal), component).drop("id"), equal, "left")
-    name = F.coalesce("component", "id")
-    return out.select(F.col("id").alias("doc_id"), "n_shingles", name.alias("component_id"), name.eqNullSafe(F.col("id")).alias("kept"))
+    return _judged(docs, percent, width, recall, doc_id, text).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def _are_in(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of documents with ``_id, _copy``; a short list is broadcast, so texts stay where they are."""
+    side = F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    return docs.join(side, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_copy")), how)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest ``doc_id``, with all its columns."""
-    gone = near_duplicates(docs, percent, width).where("not kept").select(F.col("doc_id").alias("_gone")).distinct().checkpoint()
-    side = F.broadcast(gone) if gone.count() <= BROADCAST_ROWS else gone
-    return docs.join(side, docs["doc_id"].cast("long") == F.col("_gone"), "left_anti")
+    """One document of each group of near-duplicates, the one with the smallest ``doc_id``, with all its columns.
+
+    Of rows equal in id and text one stays.
+    """
+    rows = _judged(docs, percent, width, RECALL, "doc_id", "text").groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
+    rows = rows.agg(F.count(F.lit(1)).alias("_n"), F.max("kept").alias("_kept")).where("not _kept or _n > 1").checkpoint()
+    repeated = rows.where("_kept").select("_id", "_copy")
+    left = _are_in(docs, rows.select("_id", "_copy"), "left_anti")
+    if repeated.isEmpty():
+        return left
+    one = _are_in(docs, repeated, "left_semi").withColumn("_copy", F.xxhash64(F.col("text").cast("string"))).dropDuplicates(["doc_id", "_copy"])
+    return left.unionByName(one.drop("_copy"))

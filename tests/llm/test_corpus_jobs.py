@@ -52,6 +52,16 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, node_size):
     assert near_dups.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_repeated_ids_lose_no_text_and_stay_once(spark):
+    rng = random.Random(9)
+    first, other, third = (" ".join(prose(rng, 80)) for _ in range(3))
+    rows = [(1, first), (2, first + " end"), (2, other), (3, third), (3, third), (4, None), (4, None), (5, ""), (None, "no id"), (None, first)]
+    docs = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], DOCS)
+    left = near_dups.drop_near_duplicates(docs)
+    want = [(1, first), (2, other), (3, third), (4, None), (5, ""), (None, "no id")]
+    assert sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str) == sorted(want, key=str) and left.columns == docs.columns
+
+
 def test_near_equal_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 40)
     rng = np.random.default_rng(4)
