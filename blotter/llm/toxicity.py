@@ -1,9 +1,11 @@
 """Toxicity of whole texts: a bidirectional gated recurrent network with attention pooling, in numpy.
 
-A word enters as the vector of the word itself, if it is known, plus vectors
-of the characters it begins with, so unseen forms of an abusive stem count
-too. Two gated recurrent layers read every window of ``WINDOW`` words, one
-from each end; attention weighs their states, and the weighted state gives
+Words are read in pieces of up to ``CHARS`` bytes, so all of a long word or of
+a line without spaces counts; parts joined by hyphens, slashes and the like
+start pieces of their own. A piece enters as the vector of the piece itself, if
+it is known, plus vectors of its characters, so unseen forms of an abusive stem
+count too. Two gated recurrent layers read every window of ``WINDOW`` pieces,
+one from each end; attention weighs their states, and the weighted state gives
 the window's logit. Windows overlap and cover the whole text; the most toxic
 one decides. Training spreads a document's label over its windows by a soft
 maximum, since labels don't say where a text is toxic.
@@ -21,32 +23,51 @@ from blotter.llm.texts import distinct, flat, word_hashes, word_spans
 WINDOW, STRIDE = 48, 32
 CHARS, INPUT, HIDDEN = 8, 16, 12
 MOST_LABELLED = 2400
+_JOINT = np.isin(np.arange(256), np.frombuffer(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def first_chars(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The first ``CHARS`` bytes of words, A-Z as a-z, zero past their end."""
+def piece_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every piece, and the ``n + 1`` piece offsets of the texts; the pieces of a word hold all its bytes."""
+    starts, ends, _ = word_spans(data, at)
+    inner = np.zeros(len(data) + 1, bool)
+    inner[1:-1] = _JOINT[data[:-1]] & ~_JOINT[data[1:]]
+    first = np.zeros(len(data) + 1, bool)
+    first[starts] = True
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    starts = np.flatnonzero(first | inner & (np.cumsum(inside, dtype=np.int8) > 0))
+    ends = np.minimum(ends[np.searchsorted(ends, starts, "right")], np.append(starts[1:], len(data)))
+    count = -(-(ends - starts) // CHARS)
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    starts, ends = np.repeat(starts, count) + nth * CHARS, np.repeat(ends, count)
+    return starts, np.minimum(starts + CHARS, ends), np.searchsorted(starts, at)
+
+
+def piece_chars(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes of pieces, A-Z as a-z, zero past their end."""
     at = starts[:, None] + np.arange(CHARS)
     chars = np.where(at < ends[:, None], data[np.minimum(at, len(data) - 1)], 0)
     return np.where((chars >= 65) & (chars <= 90), chars + 32, chars)
 
 
-def windows(words_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, number of words and text of every window; the last window of a text ends with it."""
-    count = np.diff(words_at)
+def windows(pieces_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First piece, number of pieces and text of every window; the last window of a text ends with it."""
+    count = np.diff(pieces_at)
     per_text = np.where(count > 0, 1 + np.maximum(0, -(-(count - WINDOW) // STRIDE)), 0)
     text = np.repeat(np.arange(len(count)), per_text)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     first = np.minimum(nth * STRIDE, np.maximum(count[text] - WINDOW, 0))
-    return words_at[:-1][text] + first, np.minimum(count[text], WINDOW), text
+    return pieces_at[:-1][text] + first, np.minimum(count[text], WINDOW), text
 
 
 class ToxicityNetwork:
     def __init__(self, vocabulary: np.ndarray, seed: int = 7):
-        """``vocabulary``: sorted hashes of the known words; every other word is known by its characters only."""
+        """``vocabulary``: sorted hashes of the known pieces; every other piece is known by its characters only."""
         rng = np.random.default_rng(seed)
 
         def some(*shape, scale=0.2):
@@ -60,7 +81,7 @@ class ToxicityNetwork:
         }
 
     def words(self, hashes: np.ndarray) -> np.ndarray:
-        """Row of each word in the table of word vectors; the last row stands for unknown words and stays zero."""
+        """Row of each piece in the table of their vectors; the last row stands for unknown pieces and stays zero."""
         if not len(self.vocabulary):
             return np.zeros(len(hashes), int)
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
@@ -88,7 +109,7 @@ class ToxicityNetwork:
         return states
 
     def forward(self, x: np.ndarray, index: np.ndarray, size: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """Logit of each window. ``index``: windows by step, rows of ``x``, the inputs of the distinct words."""
+        """Logit of each window. ``index``: windows by step, rows of ``x``, the inputs of the distinct pieces."""
         real = (np.arange(WINDOW) < size[:, None]).astype(np.float32)
         both = []
         for d in range(2):
@@ -106,7 +127,7 @@ class ToxicityNetwork:
         return pooled @ self.p["out"] + self.p["level"]
 
     def backward(self, x: np.ndarray, index: np.ndarray, keep: list, slope: np.ndarray) -> tuple[dict, np.ndarray]:
-        """Gradients of the weights and of the distinct words' inputs, given the loss's slope by window logit."""
+        """Gradients of the weights and of the distinct pieces' inputs, given the loss's slope by window logit."""
         *tapes, states, look, pooled, real = keep
         grads = {"out": pooled.T @ slope, "level": slope.sum(keepdims=True), "in": np.zeros_like(self.p["in"]),
                  "bias": np.zeros_like(self.p["bias"]), "state": np.zeros_like(self.p["state"])}
@@ -141,13 +162,13 @@ class ToxicityNetwork:
     def logits(self, texts: pa.Array) -> np.ndarray:
         """The highest window logit of each text; minus infinity for a text without words."""
         data, at = flat(texts)
-        starts, ends, words_at = word_spans(data, at)
+        starts, ends, pieces_at = piece_spans(data, at)
         out = np.full(len(texts), -np.inf)
         if not len(starts):
             return out
         hashes, some, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        x = self.inputs(self.words(hashes), first_chars(data, starts[some], ends[some]))
-        first, size, text = windows(words_at)
+        x = self.inputs(self.words(hashes), piece_chars(data, starts[some], ends[some]))
+        first, size, text = windows(pieces_at)
         for lo in range(0, len(first), 1024):
             part = slice(lo, lo + 1024)
             index = which[np.minimum(first[part, None] + np.arange(WINDOW), len(which) - 1)]
@@ -159,20 +180,20 @@ class ToxicityNetwork:
 
 
 def train_toxicity(examples: list[tuple[str, int]], correction: float = 0.0, steps: int = 260, batch: int = 48, rate: float = 0.01, seed: int = 7) -> ToxicityNetwork:
-    """Fit the network with Adam; known words are those in at least five of the texts. ``correction`` shifts all log-odds."""
+    """Fit the network with Adam; known pieces are those in at least five of the texts. ``correction`` shifts all log-odds."""
     texts, labels = pa.array([t for t, _ in examples], pa.string()), np.array([y for _, y in examples], np.float32)
     data, at = flat(texts)
-    starts, ends, words_at = word_spans(data, at)
+    starts, ends, pieces_at = piece_spans(data, at)
     hashes = word_hashes(data, starts, ends)
-    by_text = [distinct(hashes[a:b]) for a, b in zip(words_at, words_at[1:])]
+    by_text = [distinct(hashes[a:b]) for a, b in zip(pieces_at, pieces_at[1:])]
     words, in_texts = np.unique(np.concatenate([np.zeros(0, np.uint64), *by_text]), return_counts=True)
     net, rng = ToxicityNetwork(words[in_texts >= 5], seed), np.random.default_rng(seed)
     rows = net.words(hashes)
-    first, size, text = windows(words_at)
+    first, size, text = windows(pieces_at)
     window_at = np.searchsorted(text, np.arange(len(labels) + 1))
     mean, square, step = {k: np.zeros_like(v) for k, v in net.p.items()}, {k: np.zeros_like(v) for k, v in net.p.items()}, 0
     while step < steps and len(hashes):
-        shuffled = rng.permutation(np.flatnonzero(np.diff(words_at)))
+        shuffled = rng.permutation(np.flatnonzero(np.diff(pieces_at)))
         for lo in range(0, len(shuffled), batch):
             docs = shuffled[lo:lo + batch]
             own = np.concatenate([np.arange(window_at[i], window_at[i + 1]) for i in docs])
@@ -181,9 +202,9 @@ def train_toxicity(examples: list[tuple[str, int]], correction: float = 0.0, ste
             at_ = np.minimum(first[own, None] + np.arange(WINDOW), len(hashes) - 1)
             _, some, index = np.unique(hashes[at_], return_index=True, return_inverse=True)
             index, some = index.reshape(at_.shape), at_.ravel()[some]
-            # Half of the words are shown by their characters alone, so the network learns stems too.
+            # Half of the pieces are shown by their characters alone, so the network learns stems too.
             word = np.where(rng.random(len(some)) < 0.5, rows[some], len(net.vocabulary))
-            chars, keep = first_chars(data, starts[some], ends[some]), []
+            chars, keep = piece_chars(data, starts[some], ends[some]), []
             x = net.inputs(word, chars)
             logit = net.forward(x, index, size[own], keep)
             top = np.maximum.reduceat(logit, cuts)

@@ -120,6 +120,15 @@ def test_network_gradient_matches_differences():
         assert grads[name][place] == pytest.approx((values[0] - values[1]) / 2e-3, rel=0.02, abs=1e-4)
 
 
+def test_network_reads_every_byte_of_a_word():
+    net = toxicity.ToxicityNetwork(np.zeros(0, np.uint64))
+    for text in ("这是没有空格的一行文字", "a-long/chain,of_words", "x" * 30):
+        data = text.encode()
+        starts, ends, at = toxicity.piece_spans(*texts.flat(pa.array(["", text, " ", f"b {text}"])))
+        assert list(at) == [0, 0, at[2], at[2], len(starts)] and (ends - starts).sum() == 2 * len(data) + 1 and (ends - starts).max() <= toxicity.CHARS
+        assert len(set(net.logits(pa.array([text + "a", text + "b", text + "c"])))) == 3
+
+
 def made_up_examples(n, seed=0):
     """Plain sentences; bad ones hold an invented rude word, or are tables and shouting for quality."""
     rng = random.Random(seed)
@@ -137,6 +146,8 @@ def test_models_tell_held_out_texts_apart():
     net = toxicity.train_toxicity(rude[:200], steps=120)
     assert np.mean((net.score(pa.array([t for t, _ in rude[200:]])) >= 0.5) == [y for _, y in rude[200:]]) > 0.9
     assert list(net.score(pa.array(["", None, " "], pa.string()))) == [0, 0, 0]
+    joined = [t.replace("you ", "people/walked-home,you,").replace(" go away", ";go,away") for t, y in rude[200:] if y]
+    assert np.mean(net.score(pa.array(joined)) >= 0.5) > 0.9
     messy = [("\n".join(lines if y else [" | ".join(x.upper().split()) for x in lines]), y) for lines, y in examples]
     model = quality.train_quality(messy[:200])
     assert np.mean((model.score(pa.array([t for t, _ in messy[200:]])) >= 0.5) == [y for _, y in messy[200:]]) > 0.95
