@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -81,3 +82,14 @@ def broadcast_if_small(df, max_rows: int):
     checkpoint_dir(df.sparkSession)
     small = df.checkpoint()
     return F.broadcast(small) if small.count() <= max_rows else small
+
+
+def stored(rows, name: str):
+    """Write ``rows`` once to a fresh table under the shared checkpoint folder and read them back.
+
+    For results that several later steps use: a lost executor then repeats at
+    most the step it was running, and Spark plans by the table's real size.
+    """
+    path = scratch_path(rows.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
