@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontaminate, embedding_dedup, labels, line_dedup, near_dups, pii, quality, secrets, sharding, tokens, toxicity
+from blotter.llm import decontaminate, embedding_dedup, labels, line_dedup, mixing, near_dups, pii, quality, resampling, secrets, sharding, tokens, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,13 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts by pattern, digest and spans."""
     return pii.personal_data_digests(table(spark, data_dir, "documents"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark: weight, score and rank of every document."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that a mix of one and a half times the corpus takes, with sources weighted 3, 1, 2 in turn."""
+    return mixing.mix_sources(table(spark, data_dir, "documents"))
