@@ -30,6 +30,7 @@ from blotter.llm.texts import WIDTH, distinct, flat, mix, slices, text_shingles,
 
 SKETCH = 33
 BLOCK_CHARS = 16_000_000
+LEAST_WORDS = 8
 SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -143,8 +144,13 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
     return reduce(DataFrame.unionByName, hits)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = WIDTH) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns; each row is judged on its own text."""
+def decontaminate(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = WIDTH, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that contain no benchmark item, with all their columns; each row is judged on its own text.
+
+    Items of fewer than ``least_words`` words drop no document, since ordinary
+    text holds them by chance; ``contained_items`` still reports them.
+    """
+    benchmark = benchmark.where(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")) >= least_words)
     for index in _indexes(benchmark, threshold, width, "item_id", "text"):
 
         def clean(batches, index=index):

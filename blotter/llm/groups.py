@@ -9,6 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` is called that (Spark ignores case)."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """One table per key from batches sorted by it; a group may span batches."""
     held: list[pa.Table] = []

@@ -28,7 +28,8 @@ def trained(docs: DataFrame, labels: DataFrame, label: str, most: int, train: Ca
     order or partitioning of the tables. Rows without a text are left out.
     ``train`` runs in one task, since the sample is bounded, and also gets the
     correction from the log-odds of the balanced sample to those of all
-    labelled documents. Only the model reaches the driver.
+    labelled documents. Only the model reaches the driver. Without any usable
+    label the model is what ``train`` makes of no examples.
     """
     known = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     known = known.dropDuplicates(["doc_id"])
@@ -43,7 +44,8 @@ def trained(docs: DataFrame, labels: DataFrame, label: str, most: int, train: Ca
         correction = math.log(every[1] / every[0]) - math.log(ones / (len(rows) - ones)) if 0 < ones < len(rows) else 0.0
         yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(train([(t, y) for _, t, y in rows], correction))], pa.binary())})
 
-    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first()["model"])
+    found = sample.repartition(1).mapInArrow(run, "model binary").first() if every else None
+    return pickle.loads(found["model"]) if found else train([], 0.0)
 
 
 def with_scores(docs: DataFrame, start, text: str = "text", column: str = "score") -> DataFrame:

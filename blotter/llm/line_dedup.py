@@ -27,7 +27,7 @@ ROW = ["_id", "_hash"]
 
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """A document is known by its id and text, so rows equal in both are treated alike."""
-    return docs.withColumns({"_id": F.col(doc_id), "_hash": F.xxhash64(text)})
+    return docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
 
 
 def _lines(text: Column) -> Column:
@@ -45,11 +45,12 @@ def _words(line: Column) -> Column:
 
 def _repeated_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Lines that occur more than once: ``_id, _hash``, number ``n`` among the lines with words, place ``at``, ``words, digest``."""
-    lines = _lines(F.col(text))
+    docs = _keyed(docs, doc_id, text)
+    lines = _lines(F.col("_text"))
     twice = _sized(docs.select(F.explode(F.transform(lines, lambda x: F.xxhash64(x))).alias("line")).groupBy("line").count().where("count > 1").select("line"))
     full = F.filter(F.transform(lines, lambda x, i: F.struct(
         i.alias("at"), F.xxhash64(x).alias("line"), _words(x).alias("words"), F.sha2(x, 256).alias("digest"))), lambda x: x["words"] > 0)
-    found = _keyed(docs, doc_id, text).select(*ROW, F.posexplode(full).alias("n", "l")).select(*ROW, "n", "l.*").join(twice, "line").drop("line")
+    found = docs.select(*ROW, F.posexplode(full).alias("n", "l")).select(*ROW, "n", "l.*").join(twice, "line").drop("line")
     return found.withColumn("_last", F.lag("n").over(Window.partitionBy(*ROW).orderBy("n"))).where("_last is null or _last < n").drop("_last")
 
 
@@ -82,12 +83,6 @@ def _sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _with_cuts(docs: DataFrame, cuts: DataFrame, how: str) -> DataFrame:
-    """Join documents with a list per document; a short list is broadcast, so texts stay where they are."""
-    side = _sized(cuts.select(F.col("_id").alias("_cut_id"), F.col("_hash").alias("_cut_hash"), "cuts"))
-    return docs.join(side, docs["_id"].eqNullSafe(side["_cut_id"]) & (docs["_hash"] == side["_cut_hash"]), how).drop("_cut_id", "_cut_hash")
-
-
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """All rows with their columns, repeated passages cut from ``text``, and ``removed_lines`` added (replaced if present).
 
@@ -95,12 +90,15 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
     empty texts. A text of which only blank lines are left becomes empty.
     """
     checkpoint_dir(docs.sparkSession)
-    source = _keyed(docs.drop("removed_lines"), doc_id, text)
-    ranges = repeated_passages(docs, doc_id, text, least_words)
-    marked = _with_cuts(source, ranges.groupBy(*ROW).agg(F.collect_list(F.struct("at", "to")).alias("cuts")), "left")
-    kept = F.filter(_lines(F.col(text)), lambda _, i: ~F.exists("cuts", lambda c: (i >= c["at"]) & (i <= c["to"])))
+    docs = docs.drop("removed_lines")
+    ranges = repeated_passages(docs.select(doc_id, text), doc_id, text, least_words)
+    # A short list of cuts is broadcast, so texts stay where they are. Columns of ``docs`` travel inside one column and can't clash.
+    cuts = _sized(ranges.groupBy(*ROW).agg(F.collect_list(F.struct("at", "to")).alias("cuts")))
+    source = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    own = F.col("row")[text]
+    marked = source.join(cuts, F.col("row")[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(own) == F.col("_hash")), "left")
+    kept = F.filter(_lines(own), lambda _, i: ~F.exists("cuts", lambda c: (i >= c["at"]) & (i <= c["to"])))
     kept = F.when(F.exists(kept, lambda x: ~_blank(x)), kept).otherwise(F.array().cast("array<string>"))
-    removed = F.when(F.col("cuts").isNull(), 0).otherwise(F.size(_lines(F.col(text))) - F.size(kept)).cast("long")
-    columns = [F.when(F.col("cuts").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col(c)
-               for c in docs.drop("removed_lines").columns]
-    return marked.select(*columns, removed.alias("removed_lines"))
+    removed = F.when(F.col("cuts").isNull(), 0).otherwise(F.size(_lines(own)) - F.size(kept)).cast("long")
+    shown = F.when(F.col("cuts").isNull(), own).otherwise(F.array_join(kept, "\n"))
+    return marked.select(F.col("row").withField(text, shown).alias("row"), removed.alias("removed_lines")).select("row.*", "removed_lines")

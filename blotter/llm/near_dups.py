@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.groups import in_groups
+from blotter.llm.groups import free_name, in_groups
 from blotter.llm.texts import WIDTH, distinct, mix, slices, text_shingles
 from blotter.operators.graph import connected_components
 from blotter.session import checkpoint_dir
@@ -230,9 +230,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH, reca
 
 
 def _are_in(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of documents with ``_id, _copy``; a short list is broadcast, so texts stay where they are."""
+    """Semi or anti join of documents with ``id, copy``; a short list is broadcast, so texts stay where they are."""
     side = F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-    return docs.join(side, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_copy")), how)
+    return docs.join(side, docs["doc_id"].cast("long").eqNullSafe(side["id"]) & (F.xxhash64(docs["text"].cast("string")) == side["copy"]), how)
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH) -> DataFrame:
@@ -240,11 +240,12 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = WIDTH)
 
     Of rows equal in id and text one stays.
     """
-    rows = _judged(docs, percent, width, RECALL, "doc_id", "text").groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy"))
-    rows = rows.agg(F.count(F.lit(1)).alias("_n"), F.max("kept").alias("_kept")).where("not _kept or _n > 1").checkpoint()
-    repeated = rows.where("_kept").select("_id", "_copy")
-    left = _are_in(docs, rows.select("_id", "_copy"), "left_anti")
+    rows = _judged(docs, percent, width, RECALL, "doc_id", "text").groupBy("id", "copy")
+    rows = rows.agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept")).where("not kept or n > 1").checkpoint()
+    repeated = rows.where("kept").select("id", "copy")
+    left = _are_in(docs, rows.select("id", "copy"), "left_anti")
     if repeated.isEmpty():
         return left
-    one = _are_in(docs, repeated, "left_semi").withColumn("_copy", F.xxhash64(F.col("text").cast("string"))).dropDuplicates(["doc_id", "_copy"])
-    return left.unionByName(one.drop("_copy"))
+    copy = free_name(docs, "copy")
+    one = _are_in(docs, repeated, "left_semi").withColumn(copy, F.xxhash64(F.col("text").cast("string"))).dropDuplicates(["doc_id", copy])
+    return left.unionByName(one.drop(copy))

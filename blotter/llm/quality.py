@@ -108,6 +108,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, most:
 
     The model learns from up to ``most`` labelled documents of ``labelled``.
     Empty and null texts get the share of good documents among the labelled ones.
+    Without labels of both kinds every text scores 0.5.
     """
     model = docs.sparkSession.sparkContext.broadcast(trained(labelled, labels, "quality", most, train_quality))
     return with_scores(docs, lambda: model.value.score, column=column)

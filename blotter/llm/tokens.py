@@ -12,23 +12,25 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, StructField, StructType
 
 from blotter.llm.texts import slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 300_000
+REMEMBERED_CHARS = 6_000_000
 LONG = 256
 SIDE_BY_SIDE = 1 << 18
 
@@ -105,6 +107,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.chars = 0
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def learn(self, pieces: set[str]) -> None:
@@ -128,6 +131,7 @@ class Encoder:
 
     def _remember(self, pieces: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.chars += sum(map(len, pieces))
         self.ids = np.concatenate([self.ids, ids], dtype=np.int32, casting="unsafe")
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts, dtype=np.int64)])
 
@@ -182,7 +186,7 @@ class Encoder:
         """Ids of every whole text; null and empty texts have none."""
         pieces = [self.find(t) if t else [] for t in texts]
         laid = list(chain.from_iterable(pieces))
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.chars > REMEMBERED_CHARS:
             self.forget()
         self.learn(set(laid).difference(self.known))
         piece = np.fromiter(map(self.known.__getitem__, laid), np.int64, len(laid))
@@ -211,46 +215,78 @@ def _encoder(name: str) -> Encoder:
     return _ENCODERS[name]
 
 
+IDS = ArrayType(IntegerType(), False)
+
+
 def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of every whole text as an array column ``ids``; null and empty texts have no ids.
 
     All rows and columns stay; a column already named ``ids`` is replaced.
     ``rank_path`` is read on the driver and sent to the executors.
     """
-    return _added(docs.drop(ids), rank_path, text, StructField(ids, ArrayType(IntegerType(), False), False), _ids)
+    docs = docs.drop(ids)
+    return _in_tasks(docs, rank_path, text, [*docs.schema.fields, StructField(ids, IDS, False)], lambda encoder, part: [*part.columns, _ids(encoder, part, text)])
 
 
 def decode(tokens: DataFrame, rank_path: str, ids: str = "ids", data: str = "bytes") -> DataFrame:
     """Add the bytes that the token ids stand for as a binary column; null counts as no ids."""
-    return _added(tokens.drop(data), rank_path, ids, StructField(data, BinaryType(), False), _bytes)
+    tokens = tokens.drop(data)
+    return _in_tasks(tokens, rank_path, None, [*tokens.schema.fields, StructField(data, BinaryType(), False)], lambda encoder, part: [*part.columns, _bytes(encoder, part.column(ids))])
+
+
+def encode_and_decode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "ids", data: str = "bytes") -> DataFrame:
+    """Replace every whole text by its token ids and the bytes that they stand for, in one Python step."""
+    rest = docs.drop(text, ids, data)
+    others = rest.columns
+
+    def both(encoder: Encoder, part: pa.RecordBatch) -> list[pa.Array]:
+        found = _ids(encoder, part, text)
+        return [*[part.column(c) for c in others], found, _bytes(encoder, found)]
+
+    docs = docs.select(*others, text)
+    return _in_tasks(docs, rank_path, text, [*rest.schema.fields, StructField(ids, IDS, False), StructField(data, BinaryType(), False)], both)
+
+
+def encode_checked(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "ids", same: str = "restores_text") -> DataFrame:
+    """Replace every whole text by its token ids and whether decoding them gives the text back; null counts as empty."""
+    rest = docs.drop(text, ids, same)
+    others = rest.columns
+
+    def checked(encoder: Encoder, part: pa.RecordBatch) -> list[pa.Array]:
+        found = _ids(encoder, part, text)
+        equal = pc.equal(_bytes(encoder, found), part.column(text).fill_null("").cast(pa.binary()))
+        return [*[part.column(c) for c in others], found, equal]
+
+    docs = docs.select(*others, text)
+    return _in_tasks(docs, rank_path, text, [*rest.schema.fields, StructField(ids, IDS, False), StructField(same, BooleanType(), False)], checked)
 
 
-def _ids(encoder: Encoder, batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    for part in slices(batch, column):
-        yield part, encoder.encode(part.column(column).to_pylist())
+def _ids(encoder: Encoder, part: pa.RecordBatch, text: str) -> pa.ListArray:
+    return encoder.encode(part.column(text).to_pylist())
 
 
-def _bytes(encoder: Encoder, batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    ids = batch.column(column)
-    yield batch, encoder.decode(ids.fill_null([]) if ids.null_count else ids)
+def _bytes(encoder: Encoder, ids: pa.Array) -> pa.Array:
+    return encoder.decode(ids.fill_null([]) if ids.null_count else ids)
 
 
-def _added(rows: DataFrame, rank_path: str, source: str, field: StructField, make) -> DataFrame:
+def _in_tasks(rows: DataFrame, rank_path: str, text: str | None, fields: list[StructField], make: Callable[[Encoder, pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """Apply ``make`` to the rows in each task, a slice of texts at a time; it returns the columns of ``fields``."""
     name = os.path.basename(rank_path)
     rows.sparkSession.sparkContext.addFile(rank_path)
+    names = [field.name for field in fields]
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
         for batch in batches:
-            for part, column in make(encoder, batch, source):
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, field.name])
+            for part in slices(batch, text) if text else [batch]:
+                yield pa.RecordBatch.from_arrays(make(encoder, part), names=names)
 
-    return rows.mapInArrow(run, StructType([*rows.schema.fields, field]))
+    return rows.mapInArrow(run, StructType(fields))
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Per document: ``doc_id, n_tokens, ids_sha256, decoded_sha256`` of its ids (decimal, joined by spaces) and their decoded bytes."""
-    both = decode(encode(docs.select("doc_id", F.col("text").cast("string").alias("text")), rank_path).drop("text"), rank_path)
+    both = encode_and_decode(docs.select("doc_id", F.col("text").cast("string").alias("text")), rank_path)
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),

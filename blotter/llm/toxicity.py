@@ -188,6 +188,9 @@ def train_toxicity(examples: list[tuple[str, int]], correction: float = 0.0, ste
     by_text = [distinct(hashes[a:b]) for a, b in zip(pieces_at, pieces_at[1:])]
     words, in_texts = np.unique(np.concatenate([np.zeros(0, np.uint64), *by_text]), return_counts=True)
     net, rng = ToxicityNetwork(words[in_texts >= 5], seed), np.random.default_rng(seed)
+    if not examples:
+        net.p["level"] -= 30  # nothing is known to be toxic, so nothing counts as toxic
+        return net
     rows = net.words(hashes)
     first, size, text = windows(pieces_at)
     window_at = np.searchsorted(text, np.arange(len(labels) + 1))
@@ -232,6 +235,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, most
     """Add each whole text's probability of being toxic (``labels.toxic`` = 1); texts without words score 0.
 
     The network learns from up to ``most`` labelled documents of ``labelled``.
+    Without any usable label every text scores about 0.
     """
     net = docs.sparkSession.sparkContext.broadcast(trained(labelled, labels, "toxic", most, train_toxicity))
     return with_scores(docs, lambda: net.value.score, column=column)

@@ -89,8 +89,10 @@ def test_benchmark_items_are_found_by_containment(spark):
     found = {(r["doc_id"], r["item_id"]): r["containment"] for r in decontaminate.contained_items(frame, benchmark).collect()}
     assert set(found) == {(3, 1), (5, 3), (6, 2), (7, 5)}
     assert found[6, 2] == pytest.approx(7 / 8)
-    clean = decontaminate.decontaminate(frame, benchmark)
+    clean = decontaminate.decontaminate(frame, benchmark, least_words=1)
     assert sorted(r["doc_id"] for r in clean.collect()) == [1, 2, 4, 8] and clean.columns == frame.columns
+    # By default an item of three words drops no document.
+    assert sorted(r["doc_id"] for r in decontaminate.decontaminate(frame, benchmark).collect()) == [1, 2, 4, 5, 8]
     assert decontaminate.contained_items(frame, benchmark.limit(0)).count() == 0
 
 
