@@ -13,21 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import decontaminate, line_dedup, near_dups, tokens, toxicity
+from blotter.llm.groups import free_name
 from blotter.llm.jobs import rank_file, table
-from blotter.session import scratch_path
+from blotter.session import remove_own, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    scored = toxicity.score_toxicity(docs, docs, table(spark, data_dir, "labels"), column="toxicity_score")
-    return scored.where("toxicity_score < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = toxicity.score_toxicity(docs, docs, table(spark, data_dir, "labels"), column=score)
+    return scored.where(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of which nothing is left goes."""
     cut = line_dedup.remove_repeated_chunks(docs)
     left = cut.where((F.col("removed_lines") == 0) | (F.trim("text") != "")).drop("removed_lines")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,9 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, their number, and whether decoding them gives the text back."""
-    coded = tokens.decode(tokens.encode(docs.select("doc_id", "lang", "source", "text"), rank_file()), rank_file())
-    same = F.col("bytes") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("restores_text"))
+    coded = tokens.encode_checked(docs.select("doc_id", "lang", "source", "text"), rank_file())
+    return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "restores_text")
 
 
 STAGES = [
@@ -57,11 +58,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder and return the encoded corpus."""
-    docs = table(spark, data_dir, "documents")
+    """Apply all stages to the ``documents`` of a data folder and return the encoded corpus.
+
+    The table of a stage is deleted once the next one is written.
+    """
+    docs, last = table(spark, data_dir, "documents"), None
     folder = scratch_path(spark, f"corpus-{uuid.uuid4().hex}")
     for name, stage in STAGES:
         path = f"{folder}/{name}"
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if last:
+            remove_own(spark, last)
+        last = path
     return docs
