@@ -23,48 +23,63 @@ from blotter.session import checkpoint_dir, stored
 
 BUCKETS = 10_000
 SEED = 7
-# Words are runs of 0-9, a-z and everything outside ASCII.
-NO_WORD = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
-WORD = rf"[^{NO_WORD}]+"
-# A word and, after a gap with at least one newline, the next word.
-OVER_NEWLINE = rf"(?<![^{NO_WORD}])([^{NO_WORD}]++)(?=[{NO_WORD}&&[^\n]]*+\n[{NO_WORD}]*+([^{NO_WORD}]++))"
+# Words are runs of 0-9, A-Z, a-z and everything outside ASCII; A-Z count as a-z.
+NO_WORD = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+def _lower(word: Column) -> Column:
+    """A-Z as a-z and nothing else; Spark's quick ``lower`` does that for ASCII words."""
+    other = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(word) == F.char_length(word), F.lower(word)).otherwise(other)
+
+
+def _words(text: Column) -> Column:
+    """All words of a text (splitting is much quicker than ``regexp_extract_all``, which copies the text for every match)."""
+    parts = F.split(F.coalesce(text.cast("string"), F.lit("")), f"[{NO_WORD}]+", -1)
+    return F.transform(F.filter(parts, lambda w: w != ""), _lower)
+
+
+def _line_ends(text: Column) -> Column:
+    """First and last word of every line that has one."""
+    ends = F.transform(F.split(text, "\n", -1), lambda line: F.struct(
+        F.regexp_extract(line, f"[^{NO_WORD}]+", 0).alias("first"), F.reverse(F.regexp_extract(F.reverse(line), f"[^{NO_WORD}]+", 0)).alias("last")))
+    return F.filter(ends, lambda e: e["first"] != "")
 
 
 def _bucket(feature: Column) -> Column:
     return (F.crc32(feature.cast("binary")) % BUCKETS).cast("int")
 
 
-def _pairs(first: Column, second: Column) -> Column:
-    """Buckets of the word pairs at equal places of two arrays; the longer array's rest is left out."""
-    return F.zip_with(first, F.slice(second, 1, F.size(first)), lambda a, b: _bucket(F.concat(a, F.lit(" "), b)))
+def _neighbours(left: Column, right: Column) -> Column:
+    """Buckets of the pairs of each word in ``left`` but the last and the next place's word in ``right``."""
+    firsts = F.slice(left, 1, F.greatest(F.size(left) - 1, F.lit(0)))
+    return F.zip_with(firsts, F.slice(right, 2, F.greatest(F.size(right), F.lit(1))), lambda a, b: _bucket(F.concat(a, F.lit(" "), b)))
 
 
 def _buckets(words: Column) -> Column:
     """Buckets of all words and all pairs of consecutive words, repeats included."""
-    but_last = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.concat(F.transform(words, _bucket), _pairs(but_last, F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))))
+    return F.concat(F.transform(words, _bucket), _neighbours(words, words))
 
 
 def bucket_counts(texts: DataFrame, text: str = "text") -> DataFrame:
     """``bucket, n``: how many features of all texts fall into each bucket that has any."""
-    lower = texts.select(_lower(F.col(text)).alias("_text"))
-    lines = lower.select(F.explode(F.split("_text", "\n", -1)).alias("_line")).groupBy("_line").agg(F.count(F.lit(1)).alias("_times"))
-    words = lines.select("_times", F.regexp_extract_all("_line", F.lit(WORD), F.lit(0)).alias("_words"))
+    text = F.col(text).cast("string")
+    lines = texts.select(F.explode(F.split(text, "\n", -1)).alias("_line")).groupBy("_line").agg(F.count(F.lit(1)).alias("_times"))
+    words = lines.select("_times", _words(F.col("_line")).alias("_words"))
     inside = words.select("_times", F.explode(_buckets(F.col("_words"))).alias("bucket")).groupBy("bucket").agg(F.sum("_times").alias("n"))
-    ends = lower.select(*[F.regexp_extract_all("_text", F.lit(OVER_NEWLINE), F.lit(k)).alias(f"_{k}") for k in (1, 2)])
-    across = ends.select(F.explode(_pairs(F.col("_1"), F.col("_2"))).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    ends = texts.select(_line_ends(text).alias("_ends"))
+    ends = ends.select(F.transform("_ends", lambda e: _lower(e["last"])).alias("_last"), F.transform("_ends", lambda e: _lower(e["first"])).alias("_first"))
+    across = ends.select(F.explode(_neighbours(F.col("_last"), F.col("_first"))).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     return inside.unionByName(across).groupBy("bucket").agg(F.sum("n").alias("n"))
 
 
 def bucket_gains(corpus: DataFrame, target: DataFrame) -> DataFrame:
     """One row with ``gains``, the gain of every bucket in thousandths: the logarithm of its smoothed share in the target over that in the corpus."""
+    checkpoint_dir(corpus.sparkSession)
     counts = corpus.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     for name, texts in (("s", corpus), ("t", target)):
         counts = counts.join(bucket_counts(texts).withColumnRenamed("n", name), "bucket", "left").fillna(0, [name])
+    counts = counts.checkpoint()  # BUCKETS rows, read twice below
     totals = counts.agg(F.sum("s").cast("double").alias("all_s"), F.sum("t").cast("double").alias("all_t"))
     s, t = F.col("s").cast("double"), F.col("t").cast("double")
     ratio = (t + 1) * (F.col("all_s") + BUCKETS) / ((s + 1) * (F.col("all_t") + BUCKETS))
@@ -75,9 +90,8 @@ def bucket_gains(corpus: DataFrame, target: DataFrame) -> DataFrame:
 
 def importance_scores(docs: DataFrame, target: DataFrame, seed: int = SEED) -> DataFrame:
     """``doc_id, n_words, n_features, weight, score`` of every document; a text without words has no features and weight 0."""
-    checkpoint_dir(docs.sparkSession)
     gains = bucket_gains(docs, target).checkpoint()  # one row of BUCKETS numbers
-    words = docs.select("doc_id", F.regexp_extract_all(_lower(F.col("text")), F.lit(WORD), F.lit(0)).alias("_words"))
+    words = docs.select("doc_id", _words(F.col("text")).alias("_words"))
     found = words.select("doc_id", F.size("_words").cast("long").alias("n_words"), _buckets(F.col("_words")).alias("_buckets"))
     summed = found.crossJoin(F.broadcast(gains)).select(
         "doc_id", "n_words", F.size("_buckets").cast("long").alias("n_features"),
