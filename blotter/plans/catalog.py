@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ from blotter.operators import explore as eda
 from blotter.operators import profile as prof
 from blotter.operators import reports as rep
 from blotter.operators import star as star_ops
-from blotter.session import read_if_exists, scratch_path
+from blotter.plans import incident_store
+from blotter.session import scratch_path, stored
 from blotter.sources import export_lines, files, tables, warehouse
 
 
@@ -605,8 +607,8 @@ def export_upsert_classification(spark: SparkSession, data_dir: str) -> DataFram
 # --- warehouse loads -----------------------------------------------------------------
 
 def load_warehouse(spark: SparkSession, data_dir: str, out_path: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
-    """The warehouse load job: checks, then writes all five tables and the rejects; returns row counts."""
-    return warehouse.write_star(star_schema(spark, data_dir, as_of), out_path)
+    """The warehouse load job: checks, then replaces all seven tables and the rejects at once; returns row counts as stored."""
+    return warehouse.write_star(star_schema(spark, data_dir, as_of), out_path, as_of)
 
 
 def clean_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
@@ -648,33 +650,35 @@ def model_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     return summary
 
 
-def export_ingest_job(spark: SparkSession, data_dir: str, raw_table: str) -> DataFrame:
-    """Appends valid export lines to a raw incident table; a rerun over the same files adds nothing.
+def export_ingest_job(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Appends valid export lines to the raw rows of an incident store; a rerun over the same files adds nothing."""
+    return incident_store.ingest(spark, root, tables.read_export_lines(spark, data_dir))
 
-    Stored rows carry their file and line, and an anti-join against them finds
-    the new lines, so rows and the record of what was loaded are one write.
-    Rejected lines are returned for quarantine.
-    """
-    lines = tables.read_export_lines(spark, data_dir)
-    valid = export_lines.ingest_export_files(lines)
-    stored = read_if_exists(spark, raw_table)
-    if stored is not None:
-        valid = valid.join(stored.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    valid.write.mode("append").parquet(raw_table)
-    return export_lines.export_line_rejects(lines)
+
+def _new_store(spark: SparkSession, name: str) -> str:
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def load_star_warehouse_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse into a new store and count what each stored table holds."""
+    return load_warehouse(spark, data_dir, _new_store(spark, "warehouse"))
+
+
+def nightly_incident_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge exports and change feed into a store of the raw incidents; every incident inserted, changed or deleted."""
+    root = _new_store(spark, "incidents")
+    incident_store.create(raw_incidents(spark, data_dir), root)
+    return incident_store.update(spark, root, tables.read_export_lines(spark, data_dir), tables.read_revisions(spark, data_dir))
 
 
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, apply the change feed to the raw state, then refresh only changed fact years."""
-    root = scratch_path(spark, f"warehouse-refresh-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
-    warehouse.write_star(star_schema(spark, data_dir), os.path.join(root, "star"))
+    root = _new_store(spark, "warehouse")
+    warehouse.write_star(star_schema(spark, data_dir), root)
     new_raw = rev.apply_incident_revisions(raw_incidents(spark, data_dir), tables.read_revisions(spark, data_dir))
-    new_rows = star_ops.load_window(clean_ops.dedupe_incident_versions(clean_ops.clean_incidents(new_raw)))
-    # The revised star rows feed the diff, the checks and the writes: write them once and read them back.
-    new_rows.write.mode("overwrite").parquet(os.path.join(root, "revised_star_rows"))
-    new_rows = spark.read.parquet(os.path.join(root, "revised_star_rows"))
-    fact = warehouse.refresh_star(star_ops.build_star(new_rows), os.path.join(root, "star"), os.path.join(root, "staging"))
-    return fact.select(*warehouse.REFRESH_COLUMNS)
+    # The revised star rows feed several tables: write them once and read them back.
+    new_rows = stored(star_ops.load_window(clean_ops.dedupe_incident_versions(clean_ops.clean_incidents(new_raw))), "revised-star-rows")
+    return warehouse.refresh_star(star_ops.build_star(new_rows), root).select(*warehouse.REFRESH_COLUMNS)
 
 
 # --- further planning views ----------------------------------------------------------

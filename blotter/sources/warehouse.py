@@ -1,21 +1,22 @@
-"""Warehouse sinks: the star schema as Parquet tables, incremental refresh, and JDBC export.
+"""Warehouse sinks: the star schema as Parquet tables that change together, and JDBC export.
 
-A load first runs the constraint checks and writes nothing if any rule is
-violated; then it overwrites the four dimensions, the fact table
-(partitioned by year) and the rejected rows. A refresh rewrites only the
-fact partitions whose rows changed.
+A load writes all tables aside, checks the key rules on what it wrote and only
+then switches readers over (see ``releases``). If a rule is violated or the job
+stops, the tables stored before stay as they were. A refresh takes over every
+fact year whose rows are unchanged.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter import rules
 from blotter.operators import star as so
+from blotter.sources.releases import Release, Store
 
 DIMENSIONS = ["dim_date", "dim_time", "dim_crime_type", "dim_location"]
+TABLES = [*DIMENSIONS, "fact_incident", "agg_crime_statistics", "agg_hotspots"]
 REFRESH_COLUMNS = [
     "incident_id", "case_number", "date_key", "time_key", "crime_type_key", "location_key", "is_arrested",
     "is_domestic", "is_cleared", "is_high_severity", "block", "year",
@@ -29,69 +30,63 @@ class ConstraintViolation(RuntimeError):
 def _check(star: so.Star) -> None:
     bad = [(r["rule"], r["violations"]) for r in so.star_constraint_check(star).collect() if r["violations"]]
     if bad:
-        raise ConstraintViolation(f"star schema rules violated, nothing written: {bad}")
+        raise ConstraintViolation(f"star schema rules violated, stored tables stay as they were: {bad}")
 
 
-def read_star(spark: SparkSession, path: str) -> so.Star:
-    """Open a stored warehouse; the report view joins the fact to its dimensions."""
-    t = {n: spark.read.parquet(os.path.join(path, n)) for n in DIMENSIONS + ["fact_incident"]}
-    rejected = spark.read.parquet(os.path.join(path, "rejected_facts"))
-    star = so.Star(t["dim_date"], t["dim_time"], t["dim_crime_type"], t["dim_location"], t["fact_incident"], rejected, None)
+def read_star(store: Store) -> so.Star:
+    """A stored warehouse; the report view joins the fact to its dimensions."""
+    star = so.Star(*[store.read(n) for n in [*DIMENSIONS, "fact_incident", "rejected_facts"]], None)
     star.view = so.star_view(star)
     return star
 
 
-def write_star(star: so.Star, path: str) -> DataFrame:
-    """Check, then overwrite all five tables and the rejects; returns the row counts as loaded."""
-    _check(star)
-    for name in DIMENSIONS:
-        getattr(star, name).write.mode("overwrite").parquet(os.path.join(path, name))
-    star.fact_incident.write.mode("overwrite").partitionBy("year").parquet(os.path.join(path, "fact_incident"))
-    star.rejected.write.mode("overwrite").parquet(os.path.join(path, "rejected_facts"))
-    return so.load_counts(read_star(star.fact_incident.sparkSession, path))
+def _fact_years(facts: DataFrame) -> dict[int, tuple]:
+    """Row count and two order-free digests of each year's facts, so that equal years are found without comparing rows."""
+    row = F.xxhash64(*REFRESH_COLUMNS)
+    found = facts.groupBy("year").agg(F.count(F.lit(1)), F.bit_xor(row), F.sum((row % (1 << 31)) * (row.bitwiseAND(1023) + 1)))
+    return {r[0]: tuple(r)[1:] for r in found.collect()}  # bounded by the calendar
 
 
-def refresh_star(new: so.Star, path: str, staging: str) -> DataFrame:
-    """Bring a stored warehouse to the state ``new`` describes, rewriting only changed fact years.
+def add_star(release: Release, star: so.Star, as_of: str = rules.DEFAULT_AS_OF) -> so.Star:
+    """Add the star schema, its aggregate tables, the rejected rows and the newest incidents to a release, checked as stored.
 
-    Changed fact rows are found by comparing the fixed fact columns of the
-    stored and new facts; their years (a handful of values) select the
-    partitions to replace. Small dimensions are replaced; new location rows
-    are appended (rows no longer used may remain). The constraint checks run
-    on the refreshed state before anything is written.
+    Facts are stored by year; years equal to those of the release before are taken over.
     """
-    spark = new.fact_incident.sparkSession
-    old = read_star(spark, path)
-    old_f = old.fact_incident.select(*REFRESH_COLUMNS)
-    new_f = new.fact_incident.select(*REFRESH_COLUMNS)
-    changed = old_f.exceptAll(new_f).unionByName(new_f.exceptAll(old_f))
-    years = [r["year"] for r in changed.select("year").distinct().collect()]  # bounded by the calendar
-    new_locs = new.dim_location.join(old.dim_location.select("location_key"), "location_key", "left_anti")
-    kept_fact = old.fact_incident.where(~F.col("year").isin(years)) if years else old.fact_incident
-    refreshed_fact = kept_fact.unionByName(new.fact_incident.where(F.col("year").isin(years)).select(*old.fact_incident.columns))
-    candidate = so.Star(new.dim_date, new.dim_time, new.dim_crime_type, old.dim_location.unionByName(new_locs), refreshed_fact, new.rejected, None)
-    _check(candidate)
-    # Stage first: the stored tables are read by the plans above and cannot be overwritten while read.
-    stage = {
-        "dim_date": new.dim_date, "dim_time": new.dim_time, "dim_crime_type": new.dim_crime_type,
-        "new_locations": new_locs, "rejected_facts": new.rejected,
-        "fact_years": new.fact_incident.where(F.col("year").isin(years)) if years else new.fact_incident.limit(0),
-    }
-    for name, df in stage.items():
-        if name == "fact_years":
-            df.write.mode("overwrite").partitionBy("year").parquet(os.path.join(staging, name))
-        else:
-            df.write.mode("overwrite").parquet(os.path.join(staging, name))
-    for name in ("dim_date", "dim_time", "dim_crime_type", "rejected_facts"):
-        spark.read.parquet(os.path.join(staging, name)).write.mode("overwrite").parquet(os.path.join(path, name))
-    spark.read.parquet(os.path.join(staging, "new_locations")).write.mode("append").parquet(os.path.join(path, "dim_location"))
-    if years:
-        (
-            spark.read.parquet(os.path.join(staging, "fact_years")).select(*old.fact_incident.columns)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year")
-            .parquet(os.path.join(path, "fact_incident"))
-        )
-    return spark.read.parquet(os.path.join(path, "fact_incident"))
+    stored = [release.write(name, getattr(star, name)) for name in DIMENSIONS]
+    if "fact_incident" in release.before:
+        old, new = _fact_years(release.before.read("fact_incident")), _fact_years(star.fact_incident)
+        years = [y for y in old.keys() | new.keys() if old.get(y) != new.get(y)]
+        facts = release.replace_parts("fact_incident", star.fact_incident.where(F.col("year").isin(years)), years)
+    else:
+        facts = release.write("fact_incident", star.fact_incident, by="year")
+    written = so.Star(*stored, facts, release.write("rejected_facts", star.rejected), star.view)
+    _check(written)
+    release.write("agg_crime_statistics", so.agg_crime_statistics(written, as_of))
+    release.write("agg_hotspots", so.agg_hotspots(written, as_of))
+    release.write("latest_incidents", so.latest_incidents(written))
+    return written
+
+
+def table_counts(store: Store) -> DataFrame:
+    """``table_name, row_count`` of the seven warehouse tables as stored."""
+    counts = None
+    for name in TABLES:
+        row = store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
+
+
+def write_star(star: so.Star, root: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Replace the warehouse stored under ``root``; returns the row counts as stored."""
+    release = Release(star.fact_incident.sparkSession, root)
+    add_star(release, star, as_of)
+    return table_counts(release.publish())
+
+
+def refresh_star(star: so.Star, root: str, as_of: str = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Bring a stored warehouse to the state ``star``, rewriting only changed fact years; returns the facts as stored."""
+    write_star(star, root, as_of)
+    return Store(star.fact_incident.sparkSession, root).read("fact_incident")
 
 
 def write_jdbc(star: so.Star, url: str, properties: dict[str, str], batch_size: int = 5000) -> None:

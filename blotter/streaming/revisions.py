@@ -7,10 +7,10 @@ declared schema, keep progress in a durable checkpoint and write each
 micro-batch idempotently, so a restart (or a replayed batch) never loses or
 double-applies a change.
 
-The current-state table is Parquet partitioned by a hash bucket of the
-incident id. A micro-batch touches only the buckets of the ids it changes:
-those partitions are read, merged with the batch's decisive changes, staged
-under the checkpoint folder and swapped in with dynamic partition overwrite.
+The current-state table is partitioned by a hash bucket of the incident id. A
+micro-batch reads only the buckets of the ids it changes, merges them with its
+decisive changes and releases them in one step (see ``sources.releases``), so a
+stop at any point leaves the table as it was before the batch.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import columns as C
 from blotter.operators import revisions as rev
-from blotter.session import read_if_exists
+from blotter.sources.releases import Release, Store
 from blotter.sources.tables import RAW_COLUMNS, REVISION_SCHEMA
 
 BUCKETS = 64
@@ -35,32 +35,34 @@ def _bucket(buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
-def initialize_state(base: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
-    """Write the starting current-state table (one row per id) unless it already exists."""
-    spark = base.sparkSession
-    if read_if_exists(spark, table_dir) is not None:
+def initialize_state(base: DataFrame, root: str, buckets: int = BUCKETS) -> None:
+    """Start the store under ``root`` with the current-state table (one row per id) unless it has one."""
+    release = Release(base.sparkSession, root)
+    if "incidents" in release.before:
         return
     state = base.select(
         *RAW_COLUMNS, C.parse_us_time("updated_on").alias("_base_u"),
         F.lit(None).cast("timestamp_ntz").alias("_applied_at"), F.lit(None).cast("bigint").alias("_applied_cid"),
         F.lit(False).alias("_deleted"), _bucket(buckets).alias("bucket"),
     )
-    state.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    release.write("incidents", state, by="bucket")
+    release.publish()
 
 
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The maintained incidents: one row per id, deleted incidents left out."""
-    return spark.read.parquet(table_dir).where(~F.col("_deleted")).select(*CURRENT_COLUMNS)
+    return Store(spark, root).read("incidents").where(~F.col("_deleted")).select(*CURRENT_COLUMNS)
 
 
-def _merge_batch(table_dir: str, staging_root: str, buckets: int):
+def _merge_batch(root: str, buckets: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ch = rev.normalized_changes(batch).where(F.col("kind").isin(*rev.KINDS)).withColumn("bucket", _bucket(buckets))
         touched = [r["bucket"] for r in ch.select("bucket").distinct().collect()]  # at most `buckets` values
         if not touched:
             return
-        current = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
+        release = Release(spark, root)
+        current = release.before.read("incidents").where(F.col("bucket").isin(touched))
         cand = ch.join(current.select("id", "_base_u"), "id").where(F.col("_base_u").isNull() | (F.col("changed_at") > F.col("_base_u")))
         dec = cand.groupBy("id").agg(F.max(F.struct("changed_at", "change_id", "kind", *rev.CHANGED_COLUMNS)).alias("_c"))
         x = current.join(dec, "id", "left")
@@ -85,21 +87,17 @@ def _merge_batch(table_dir: str, staging_root: str, buckets: int):
             F.when(newer, F.col("_c.kind") == "delete").otherwise(F.col("_deleted")).alias("_deleted"),
             "bucket",
         )
-        staged = os.path.join(staging_root, f"batch-{batch_id}")
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-        (
-            spark.read.parquet(staged).select(*STATE_COLUMNS).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir)
-        )
+        release.replace_parts("incidents", merged.select(*STATE_COLUMNS), touched)
+        release.publish()
 
     return merge
 
 
 def start_revision_merge(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
+    spark: SparkSession, source_dir: str, root: str, checkpoint: str, max_files_per_trigger: int = 1,
     available_now: bool = True, buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Apply change files arriving in ``source_dir`` to the current-state table at ``table_dir``.
+    """Apply change files arriving in ``source_dir`` to the current-state table of the store under ``root``.
 
     The table must have been initialised with ``initialize_state``. A change
     applies when it happened after the incident's stored update time and is
@@ -107,7 +105,7 @@ def start_revision_merge(
     so late or repeated changes never overwrite newer ones.
     """
     stream = spark.readStream.schema(REVISION_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(_merge_batch(table_dir, os.path.join(checkpoint, "staging"), buckets)).option(
+    writer = stream.writeStream.foreachBatch(_merge_batch(root, buckets)).option(
         "checkpointLocation", os.path.join(checkpoint, "progress")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -12,16 +12,17 @@ from blotter.operators.reference_checks import offense_code_reconciliation
 from blotter.plans import catalog
 from blotter.session import read_if_exists
 from blotter.sources import export_lines
-from blotter.sources.tables import REVISION_SCHEMA
+from blotter.sources.releases import Store
+from blotter.sources.tables import RAW_COLUMNS, REVISION_SCHEMA
 from blotter.streaming import revisions as live
 
 
 def test_a_second_ingest_of_the_same_files_adds_nothing(spark, small_dir, tmp_path):
-    table = str(tmp_path / "raw")
-    catalog.export_ingest_job(spark, small_dir, table)
-    first = spark.read.parquet(table).count()
-    catalog.export_ingest_job(spark, small_dir, table)
-    assert first > 0 and spark.read.parquet(table).count() == first
+    root = str(tmp_path / "raw")
+    catalog.export_ingest_job(spark, small_dir, root)
+    first = Store(spark, root).read("raw_incidents")
+    catalog.export_ingest_job(spark, small_dir, root)
+    assert first.columns == RAW_COLUMNS and first.count() == Store(spark, root).read("raw_incidents").count() > 0
 
 
 def test_only_a_missing_path_counts_as_no_table(spark, tmp_path):
