@@ -131,6 +131,69 @@ def fit_and_predict(
     return pred.select(*keys, "date", F.col("crime_count").alias("actual"), F.col("prediction").alias("predicted")).orderBy(*keys, "date"), model
 
 
+AHEAD = ["district", *CALENDAR, "level", "same_weekday", "expected"]
+
+
+def _known_before(rows: DataFrame, last_day: Column, horizon: int) -> DataFrame:
+    """A row per district and day up to ``horizon`` days after ``last_day``, with features that were known ``horizon`` days before.
+
+    ``level`` is the mean of four weeks, ``same_weekday`` that of four equal
+    weekdays, and ``expected`` the level corrected by how the whole city went
+    from the same weeks to the same days a year earlier.
+    """
+    counts = rows.groupBy("district", F.to_date("date").alias("date")).agg(F.count(F.lit(1)).alias("crime_count"))
+    span = counts.groupBy("district").agg(F.min("date").alias("_from")).select("district", F.explode(F.sequence("_from", F.date_add(last_day, horizon))).alias("date"))
+    daily = span.join(counts, ["district", "date"], "left").withColumn("crime_count", F.when(F.col("date") <= last_day, F.coalesce("crime_count", F.lit(0))))
+
+    def mean(by: Window, first: int, last: int) -> Column:
+        return F.avg("crime_count").over(by.rowsBetween(first, last))
+
+    city = daily.groupBy("date").agg(F.sum("crime_count").alias("crime_count"))
+    days = Window.orderBy("date")  # one row per calendar day
+    season = mean(days, -371, -357) / mean(days, -364 - horizon - 27, -364 - horizon)
+    city = city.select("date", F.when(season.between(0.5, 2), season).otherwise(1.0).alias("_season"))
+    own = Window.partitionBy("district").orderBy("date")
+    weeks = [F.lag("crime_count", k).over(own) for k in range(-(-horizon // 7) * 7, -(-horizon // 7) * 7 + 28, 7)]
+    daily = daily.withColumns({"level": mean(own, -horizon - 27, -horizon), "same_weekday": sum(weeks) / len(weeks), **_calendar(F.col("date"))})
+    return daily.join(F.broadcast(city), "date").withColumn("expected", F.col("level") * F.col("_season"))
+
+
+def forecast_coming_weeks(star_rows: DataFrame, model_dir: str, last_day: str | None = None, horizon: int = 28, coverage: float = 0.8) -> DataFrame:
+    """``district, date, predicted, low, high`` for the ``horizon`` days after ``last_day`` (by default the last day with incidents).
+
+    Every feature is known ``horizon`` days ahead, so no forecast is built on
+    another one. The range comes from a model that did not see the last
+    ``horizon`` known days: its errors there, in units of the square root of
+    the forecast as counts scatter, show how wide a range holds ``coverage`` of
+    the days. The final model learns from all known days and is saved.
+    """
+    checkpoint_dir(star_rows.sparkSession)
+    rows = star_rows.where("district > 0")
+    last = F.lit(last_day or rows.agg(F.to_date(F.max("date")).cast("string")).first()[0]).cast("date")
+    rows = rows.where(F.to_date("date") <= last)
+    data = _known_before(rows, last, horizon).fillna(0, ["level", "same_weekday", "expected"])
+    # A row per district and day, bounded by the calendar, in one partition for the boosting rounds.
+    data = data.withColumns({f"f_{f}": F.col(f).cast("double") for f in AHEAD} | {"label": F.col("crime_count").cast("double")}).coalesce(1).checkpoint()
+    known, held = data.where(F.col("date") <= last), F.col("date") > F.date_sub(last, horizon)
+
+    def predicted(model: PipelineModel, days: DataFrame) -> DataFrame:
+        return model.transform(days).select("district", "date", "label", F.greatest("prediction", F.lit(0.0)).alias("predicted"))
+
+    scatter = F.sqrt(F.greatest("predicted", F.lit(0.1)))
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    learned, unseen = known.where(~held), known.where(held)
+    low, high = None, None
+    if not learned.isEmpty():
+        errors = predicted(booster(AHEAD).fit(learned), unseen).select(((F.col("label") - F.col("predicted")) / scatter).alias("e"))
+        low, high = errors.agg(F.percentile("e", F.array(*map(F.lit, tails)))).first()[0] or (None, None)
+    if known.isEmpty():
+        return data.select("district", "date", *[F.lit(0.0).alias(c) for c in ("predicted", "low", "high")])
+    booster(AHEAD).fit(known).write().save(model_dir)
+    out = predicted(PipelineModel.load(model_dir), data.where(F.col("date") > last))
+    low, high = min(low if low is not None else -1.3, 0.0), max(high if high is not None else 1.3, 0.0)
+    return out.select("district", "date", "predicted", F.greatest(F.lit(0.0), F.col("predicted") + low * scatter).alias("low"), (F.col("predicted") + high * scatter).alias("high"))
+
+
 def regression_metrics(pred: DataFrame) -> DataFrame:
     """RMSE, R squared and mean absolute percentage error over the predicted rows."""
     g = pred.agg(

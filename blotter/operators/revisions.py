@@ -81,35 +81,53 @@ def apply_incident_revisions(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     return x.select(*cols)
 
 
+VERSION_VALUES = ["primary_type", "arrest", "district"]
+
+
 def incident_version_history(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every version of every incident with its validity interval and deletion flag.
 
     The values in force after a delete are those of the version before it;
-    they are carried forward with ``last(..., ignorenulls)`` over a struct that
-    is NULL only on delete versions, so an update that sets a value to NULL
-    still counts.
+    they are carried forward as a struct that is NULL only on delete versions,
+    so an update that sets a value to NULL still counts.
+
+    Versions are numbered day by day: a day's versions of an incident are
+    ordered together, and each day adds what the days before it hold (number
+    of versions, values in force) and where the next one begins. An incident
+    with very many changes is therefore spread over as many tasks as it has
+    days. Incidents without changes need no ordering at all.
     """
     base = merge_current(raw)
-    ch = applicable_changes(base, revisions)
-    v0 = base.select(
+    changes = applicable_changes(base, revisions)
+    first = base.select(
         "id", _update_ts().alias("valid_from"), F.lit(-1).cast("long").alias("_cid"), F.lit(False).alias("is_deleted"),
-        F.struct("primary_type", "arrest", "district").alias("_vals"),
+        F.struct(*VERSION_VALUES).alias("_vals"), F.lit(None).cast("date").alias("_day"),
     )
-    vs = ch.select(
+    later = changes.select(
         "id", F.col("changed_at").alias("valid_from"), F.col("change_id").alias("_cid"), (F.col("kind") == "delete").alias("is_deleted"),
-        F.when(F.col("kind") == "update", F.struct("primary_type", "arrest", "district")).alias("_vals"),
+        F.when(F.col("kind") == "update", F.struct(*VERSION_VALUES)).alias("_vals"), F.to_date("changed_at").alias("_day"),
     )
-    allv = v0.unionByName(vs)
-    w = Window.partitionBy("id").orderBy(F.col("_cid") >= 0, F.col("valid_from").asc_nulls_first(), "_cid")
-    allv = allv.withColumns({
-        "version": (F.row_number().over(w) - 1).cast("int"),
-        "valid_to": F.lead("valid_from").over(w),
-        "_cur": F.last("_vals", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    changed = later.select("id").distinct()
+    only = first.join(changed, "id", "left_anti").select("id", F.lit(0).alias("version"), "valid_from", F.lit(None).cast("timestamp_ntz").alias("valid_to"), "is_deleted", "_vals.*")
+
+    versions = first.join(changed, "id", "left_semi").unionByName(later)
+    order = [F.col("_cid") >= 0, F.col("valid_from"), F.col("_cid")]
+    place = F.struct(order[0].alias("a"), order[1].alias("b"), order[2].alias("c"))
+    days = versions.groupBy("id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(place)["b"].alias("_begins"), F.max(F.when(F.col("_vals").isNotNull(), F.struct(place.alias("p"), "_vals")))["_vals"].alias("_last"))
+    by_day = Window.partitionBy("id").orderBy(F.col("_day").asc_nulls_first())
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        F.col("id").alias("_id"), F.col("_day").alias("_on"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.last("_last", ignorenulls=True).over(earlier).alias("_carried"), F.lead("_begins").over(by_day).alias("_next"))
+    in_day = Window.partitionBy("id", "_day").orderBy(*order)
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = versions.join(days, (F.col("id") == F.col("_id")) & F.col("_day").eqNullSafe(F.col("_on"))).withColumns({
+        "version": (F.col("_before") + F.row_number().over(in_day) - 1).cast("int"),
+        "valid_to": F.coalesce(F.lead("valid_from").over(in_day), F.col("_next")),
+        "_now": F.coalesce(F.last("_vals", ignorenulls=True).over(so_far), F.col("_carried")),
     })
-    return allv.select(
-        "id", "version", "valid_from", "valid_to", "is_deleted",
-        F.col("_cur.primary_type").alias("primary_type"), F.col("_cur.arrest").alias("arrest"), F.col("_cur.district").alias("district"),
-    )
+    return only.unionByName(found.select("id", "version", "valid_from", "valid_to", "is_deleted", "_now.*"))
 
 
 def revision_late_arrivals(revisions: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter import rules
 from blotter.models import classifier as clf
 from blotter.models import forecast as fc
-from blotter.operators import approx
+from blotter.operators import approx, planning
 from blotter.operators import clean as clean_ops
 from blotter.operators import reference_checks as refc
 from blotter.operators import revisions as rev
@@ -688,6 +688,23 @@ def beat_workload_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.beat_workload_share(star_schema(spark, data_dir))
 
 
+def beat_response_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.beat_response_priority(star_rows(spark, data_dir), tables.read_police_beats(spark, data_dir))
+
+
+def incident_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.incident_concentration(star_rows(spark, data_dir))
+
+
+def time_to_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.time_to_clearance(raw_incidents(spark, data_dir), tables.read_revisions(spark, data_dir))
+
+
+def forecast_coming_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected incidents per district for the 28 days after the last known one, with a likely range."""
+    return fc.forecast_coming_weeks(star_rows(spark, data_dir), _new_store(spark, "models/coming_weeks"))
+
+
 def hotspot_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly incidents and mean severity of each hotspot cluster over all valid points."""
     pts = spatial.recent_geo_points(clean_ops.geo_subset(clean_table(spark, data_dir)), n=None)
