@@ -157,6 +157,22 @@ def train_and_predict(
     return pred, model, params
 
 
+def predict_types(rows: DataFrame, model_dir: str, features: list[str] = FEATURES) -> DataFrame:
+    """Add ``predicted``, the crime type that a saved classifier gives each row, using the scaler and the labels saved with it."""
+    spark = rows.sparkSession
+    scaled = apply_scaling(rows, spark.read.parquet(os.path.join(model_dir, "scaler")), features)
+    labels = F.broadcast(spark.read.parquet(os.path.join(model_dir, "labels")))  # a row per class
+    scored = PipelineModel.load(os.path.join(model_dir, "forest")).transform(scaled)
+    return scored.join(labels, F.col("prediction").cast("int") == F.col("_pi")).select(*rows.columns, "predicted")
+
+
+def copy_classifier(spark, model_dir: str, out_path: str) -> None:
+    """Export a saved classifier whole: forest, scaler and label encoding."""
+    PipelineModel.load(os.path.join(model_dir, "forest")).write().overwrite().save(os.path.join(out_path, "forest"))
+    for name in ("scaler", "labels"):
+        spark.read.parquet(os.path.join(model_dir, name)).write.mode("overwrite").parquet(os.path.join(out_path, name))
+
+
 def classification_report(pred: DataFrame) -> DataFrame:
     """Per-class precision, recall, F1 and support, then accuracy, macro and weighted means."""
     actual = pred.groupBy(F.col("actual").alias("label")).agg(F.count(F.lit(1)).alias("support"))

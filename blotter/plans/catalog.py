@@ -475,13 +475,13 @@ def forecast_district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_table(spark, data_dir).where("district > 0")
     rows = fc.chronological_split(fc.forecast_features(fc.daily_counts(clean, keys), keys), keys=keys)
     feats = ["district"] + fc.FEATURES
-    return fc.fit_and_predict(rows, feats, keys, scratch_path(spark, "models/district_forecaster"))[0]
+    return fc.fit_and_predict(rows, feats, keys, _new_store(spark, "models/district_forecaster"))[0]
 
 
 def forecast_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-filled daily counts of the star rows with features from earlier days only."""
     rows = fc.chronological_split(fc.leak_free_features(fc.gap_filled_counts(star_rows(spark, data_dir))))
-    return fc.fit_and_predict(rows, model_dir=scratch_path(spark, "models/honest_forecaster"))[0]
+    return fc.fit_and_predict(rows, model_dir=_new_store(spark, "models/honest_forecaster"))[0]
 
 
 # --- hotspots and spatial checks -----------------------------------------------------
@@ -631,20 +631,37 @@ def report_job(spark: SparkSession, data_dir: str, out_path: str) -> None:
     files.write_report_csv(eda.eda_summary(clean_table(spark, data_dir)), os.path.join(out_path, "eda_summary"))
 
 
+def save_hotspots(labelled: DataFrame, out_path: str) -> None:
+    """Write clustered points and, from the written points, the summary of their clusters."""
+    labelled.write.mode("overwrite").parquet(os.path.join(out_path, "hotspot_points"))
+    points = labelled.sparkSession.read.parquet(os.path.join(out_path, "hotspot_points"))
+    files.write_report_csv(spatial.hotspot_summary(points), os.path.join(out_path, "hotspot_summary"))
+
+
+def data_check_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """The raw-file check before anything else runs: summary row, column profile, commonest types and a preview, each as a small CSV."""
+    summary = raw_data_check(spark, data_dir)
+    reports = {"raw_data_check": summary, "column_profile": column_profile(spark, data_dir), "top_types": top_values(spark, data_dir), "preview": preview_rows(spark, data_dir)}
+    for name, report in reports.items():
+        files.write_report_csv(report, os.path.join(out_path, name))
+    return summary
+
+
 def model_job(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Trains both models and clusters hotspots; writes every report next to the saved models."""
     pred, model = _classifier_run(spark, data_dir)
-    model.write().overwrite().save(os.path.join(out_path, "type_classifier"))
+    clf.copy_classifier(spark, _FITTED[spark.sparkContext.applicationId, data_dir, "type_classifier"][0], os.path.join(out_path, "type_classifier"))
+    safe = clf.classification_report(classify_type_without_severity(spark, data_dir))
+    files.write_report_csv(safe, os.path.join(out_path, "classification_report_without_severity"))
     files.write_report_csv(clf.classification_report(pred), os.path.join(out_path, "classification_report"))
     files.write_report_csv(clf.confusion_matrix(pred, clf.top_types(clean_table(spark, data_dir))), os.path.join(out_path, "confusion_matrix"))
     files.write_report_csv(clf.feature_importance(model, clf.FEATURES, spark), os.path.join(out_path, "feature_importance"))
     fpred, fmodel = _forecast_run(spark, data_dir)
     fmodel.write().overwrite().save(os.path.join(out_path, "volume_forecaster"))
     files.write_report_csv(fc.regression_metrics(fpred), os.path.join(out_path, "regression_metrics"))
-    labelled = detect_hotspots(spark, data_dir)
-    labelled.write.mode("overwrite").parquet(os.path.join(out_path, "hotspot_points"))
-    stored = spark.read.parquet(os.path.join(out_path, "hotspot_points"))
-    files.write_report_csv(spatial.hotspot_summary(stored), os.path.join(out_path, "hotspot_summary"))
+    save_hotspots(detect_hotspots(spark, data_dir), out_path)
+    every = spatial.recent_geo_points(clean_ops.geo_subset(clean_table(spark, data_dir)), n=None)
+    save_hotspots(spatial.dbscan(every).select("id", "latitude", "longitude", "severity_level", "cluster"), os.path.join(out_path, "all_points"))
     summary = model_summary(spark, data_dir)
     files.write_report_csv(summary, os.path.join(out_path, "model_summary"))
     return summary

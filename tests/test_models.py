@@ -1,10 +1,14 @@
 import datetime as dt
 import math
 
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from blotter.models import classifier as clf
 from blotter.models import forecast as fc
+from blotter.operators.clean import clean_incidents
+from blotter.plans import catalog
+from tests.rows import raw_frame, raw_row
 
 
 def test_stratified_split_exact_counts(spark):
@@ -45,3 +49,22 @@ def test_leak_free_features_use_only_earlier_days(spark):
     assert first["lag_1"] == 30 and first["lag_30"] == 1 and first["rolling_mean_7"] == 27 and first["rolling_mean_30"] == 15.5
     gap_next = out[start + dt.timedelta(days=36)]
     assert gap_next["lag_1"] == 0  # the missing day counts as zero
+
+
+def test_an_exported_classifier_predicts_as_the_trained_one(spark, tmp_path, monkeypatch):
+    """Types made up for the test, told apart by the hour alone."""
+    rows = [raw_row(i, date=f"01/{1 + i % 28:02d}/2022 {1 + i % 5:02d}:00:00 AM", ptype=f"TYPE {'ABCDE'[i % 5]}") for i in range(1000)]
+    clean = clean_incidents(raw_frame(spark, rows))
+    small = clf.forest
+    monkeypatch.setattr(clf, "forest", lambda features, seed: Pipeline(stages=[small(features, seed).getStages()[0], small(features, seed).getStages()[1].setNumTrees(5).setMaxDepth(5)]))
+    pred, _, _ = clf.train_and_predict(clean, str(tmp_path / "fitted"))
+    clf.copy_classifier(spark, str(tmp_path / "fitted"), str(tmp_path / "export"))
+    found = clf.predict_types(clf.classifier_dataset(clean), str(tmp_path / "export"))
+    assert found.count() == 1000 and found.where("predicted <> primary_type").count() == 0
+    assert pred.count() > 150 and pred.where("actual <> predicted").count() == 0
+
+
+def test_the_raw_file_check_writes_its_reports(spark, small_dir, tmp_path):
+    catalog.data_check_job(spark, small_dir, str(tmp_path))
+    sizes = {name: spark.read.option("header", True).csv(str(tmp_path / name)).count() for name in ("raw_data_check", "column_profile", "top_types", "preview")}
+    assert sizes == {"raw_data_check": 1, "column_profile": 22, "top_types": 15, "preview": 5}
