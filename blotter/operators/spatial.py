@@ -48,6 +48,43 @@ def _offsets(column_pairs: list[tuple[int, int]]) -> Column:
     return F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in column_pairs])
 
 
+def _gap(lat: Column, lon: Column, box: str) -> Column:
+    """Distance from a point to the bounding box of a cell's core points."""
+    dlat = F.greatest(F.lit(0.0), F.col(f"{box}.south") - lat, lat - F.col(f"{box}.north"))
+    dlon = F.greatest(F.lit(0.0), F.col(f"{box}.west") - lon, lon - F.col(f"{box}.east"))
+    return F.sqrt(dlat * dlat + dlon * dlon)
+
+
+def _cell_links(core: DataFrame, eps: float) -> DataFrame:
+    """``src, dst``: pairs of cells that hold core points within ``eps`` of each other.
+
+    Each cell is known by its bounding box and the four points on its edges.
+    Boxes too far apart aren't linked, and cells with edge points close enough
+    are; that settles nearly all pairs of dense cells. Only for the others are
+    points compared, and of these only the ones within reach of the other box.
+    """
+    lat, lon = F.struct("latitude", "longitude"), F.struct("longitude", "latitude")
+    cells = core.groupBy("cell", "ci", "cj").agg(F.min(lat).alias("s"), F.max(lat).alias("n"), F.min(lon).alias("w"), F.max(lon).alias("e"))
+    tips = F.array(*[F.struct(F.col(f"{c}.latitude").alias("latitude"), F.col(f"{c}.longitude").alias("longitude")) for c in "snwe"])
+    box = F.struct("cell", tips.alias("tips"), F.col("s.latitude").alias("south"), F.col("n.latitude").alias("north"), F.col("w.longitude").alias("west"), F.col("e.longitude").alias("east"))
+    cells = cells.select("ci", "cj", box.alias("box"))
+    ahead = [o for o in NEIGHBOURS if o > (0, 0)]  # each pair of cells once
+    probe = cells.select(F.col("box").alias("a"), F.explode(_offsets(ahead)).alias("o"), "ci", "cj")
+    pairs = probe.select("a", (F.col("ci") + F.col("o.di")).alias("ci"), (F.col("cj") + F.col("o.dj")).alias("cj")).join(cells.withColumnRenamed("box", "b"), ["ci", "cj"])
+    dlat = F.greatest(F.lit(0.0), F.col("a.south") - F.col("b.north"), F.col("b.south") - F.col("a.north"))
+    dlon = F.greatest(F.lit(0.0), F.col("a.west") - F.col("b.east"), F.col("b.west") - F.col("a.east"))
+    touching = F.exists("a.tips", lambda x: F.exists("b.tips", lambda y: _dist(x["latitude"], x["longitude"], y["latitude"], y["longitude"]) <= eps))
+    pairs = pairs.where(F.sqrt(dlat * dlat + dlon * dlon) <= eps).select("a", "b", touching.alias("near")).checkpoint()
+
+    def points(side: str, other: str) -> DataFrame:
+        found = pairs.where("NOT near").join(core.select("cell", "latitude", "longitude"), F.col(f"{side}.cell") == F.col("cell"))
+        found = found.where(_gap(F.col("latitude"), F.col("longitude"), other) <= eps)
+        return found.select(F.col("a.cell").alias("src"), F.col("b.cell").alias("dst"), F.col("latitude").alias(f"{side}_lat"), F.col("longitude").alias(f"{side}_lon"))
+
+    close = points("a", "b").join(points("b", "a"), ["src", "dst"]).where(_dist(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= eps)
+    return pairs.where("near").select(F.col("a.cell").alias("src"), F.col("b.cell").alias("dst")).unionByName(close.select("src", "dst").distinct())
+
+
 def dbscan(points: DataFrame, eps: float = 0.01, min_samples: int = 20) -> DataFrame:
     """Label every row with its DBSCAN cluster (numbered from 0) or -1 for noise.
 
@@ -86,14 +123,7 @@ def dbscan(points: DataFrame, eps: float = 0.01, min_samples: int = 20) -> DataF
     w = w.checkpoint()
     core = w.where("core").select("cell", "ci", "cj", "latitude", "longitude")
 
-    # Link cells that hold core points within eps of each other.
-    probe_c = core.select(
-        F.col("cell").alias("src"), F.col("latitude").alias("plat"), F.col("longitude").alias("plon"),
-        F.explode(_offsets([o for o in NEIGHBOURS if o != (0, 0)])).alias("o"), "ci", "cj",
-    ).select("src", "plat", "plon", (F.col("ci") + F.col("o.di")).alias("ci"), (F.col("cj") + F.col("o.dj")).alias("cj"))
-    links = probe_c.join(core.select("ci", "cj", F.col("cell").alias("dst"), "latitude", "longitude"), ["ci", "cj"]).where(
-        _dist(F.col("plat"), F.col("plon"), F.col("latitude"), F.col("longitude")) <= eps2
-    ).select("src", "dst").distinct()
+    links = _cell_links(core, eps)
     # A cell without links is a cluster of its own.
     comps = core.select("cell").distinct().join(connected_components(links).withColumnRenamed("node", "cell"), "cell", "left")
     comps = comps.select("cell", F.coalesce("component", "cell").alias("comp"))

@@ -3,6 +3,7 @@ import math
 import random
 
 from blotter.operators import spatial
+from blotter.session import checkpoint_dir
 
 
 def brute_dbscan(points, eps, min_samples):
@@ -96,3 +97,18 @@ def test_hotspot_monthly_activity_groups_clusters(spark):
     df = spark.createDataFrame(rows, "cluster int, date timestamp_ntz, severity_level int")
     out = [(r["cluster"], r["month_start"].isoformat(), r["incidents"], r["avg_severity"]) for r in spatial.hotspot_monthly_activity(df).collect()]
     assert out == [(0, "2022-01-01", 2, 5.5), (0, "2022-02-01", 1, 7.0), (1, "2022-01-01", 1, 3.0)]
+
+
+def test_cell_links_equal_all_pairs(spark):
+    """Cells with points all over, so that some pairs are settled by their edge points and others only by a closer look."""
+    rng = random.Random(12)
+    eps, side = 0.01, 0.01 / 1.5
+    places = [(41 + rng.random() / 15, -87 + rng.random() / 15) for _ in range(260)]
+    cells = [(int(lat // side), int(lon // side)) for lat, lon in places]
+    number = {c: k for k, c in enumerate(sorted(set(cells)))}
+    core = spark.createDataFrame([(number[c], *c, *p) for c, p in zip(cells, places)], "cell long, ci long, cj long, latitude double, longitude double")
+    want = {tuple(sorted((number[a], number[b]))) for a, p in zip(cells, places) for b, q in zip(cells, places)
+            if a != b and math.sqrt((p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2) <= eps}
+    checkpoint_dir(spark)
+    found = [tuple(sorted((r["src"], r["dst"]))) for r in spatial._cell_links(core, eps).collect()]
+    assert len(found) == len(set(found)) and set(found) == want
