@@ -148,35 +148,33 @@ def density_grid(geo: DataFrame, cell: float = 0.01) -> DataFrame:
     )
 
 
-def _corr_inputs(clean: DataFrame, variables: list[str]) -> DataFrame:
-    return clean.select(*[F.col(v).cast("double").alias(v) for v in variables])
-
-
 def correlation_matrix(clean: DataFrame, variables: list[str] = CORRELATION_VARIABLES) -> DataFrame:
-    """Pairwise-complete Pearson correlations as a long matrix; NULL for a constant variable."""
-    x = _corr_inputs(clean, variables)
-    aggs = []
-    for i, a in enumerate(variables):
-        for j, b in enumerate(variables):
-            if j < i:
-                continue
-            aggs += [
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"_xy_{i}_{j}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"_xx_{i}_{j}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"_yy_{i}_{j}"),
-            ]
-    g = x.agg(*aggs)
-    entries = []
-    for i, a in enumerate(variables):
-        for j, b in enumerate(variables):
-            lo, hi = min(i, j), max(i, j)
-            sxx, syy = F.col(f"_xx_{lo}_{hi}"), F.col(f"_yy_{lo}_{hi}")
-            r = F.when((sxx > 0) & (syy > 0), F.col(f"_xy_{lo}_{hi}") / F.sqrt(sxx * syy))
-            if i == j:
-                r = F.when((sxx > 0), F.lit(1.0))
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-            entries.append(F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j"), F.lit(a).alias("var1"), F.lit(b).alias("var2"), r.alias("r")))
-    return g.select(F.inline(F.array(*entries))).orderBy("_i", "_j").drop("_i", "_j")
+    """Pairwise-complete Pearson correlations of whole-number or boolean variables as a long matrix; NULL for a constant variable.
+
+    Rows are first counted by their combination of values. There are few of
+    these, so each task sends a short table, and every pair's sums are exact
+    whole numbers weighted by the counts.
+    """
+    counted = clean.groupBy(*[F.col(v).cast("int").alias(v) for v in variables]).agg(_count())
+    # A combination without rows keeps all pairs in the matrix if the input is empty.
+    none = clean.sparkSession.range(1).select(*[F.lit(None).cast("int").alias(v) for v in variables], F.lit(0).cast("long").alias("n"))
+    values = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(v).alias("name"), F.col(v).alias("x")) for i, v in enumerate(variables)])
+    pairs = counted.unionByName(none).select("n", values.alias("values")).select("n", "values", F.explode("values").alias("a")).select("n", "a", F.explode("values").alias("b"))
+    x, y = F.col("a.x").cast("long"), F.col("b.x").cast("long")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(x.isNotNull() & y.isNotNull(), (F.col("n") * value).cast("decimal(20,0)"))), F.lit(0)).cast("decimal(19,0)")
+
+    sums = pairs.groupBy(F.col("a.i").alias("_i"), F.col("b.i").alias("_j"), F.col("a.name").alias("var1"), F.col("b.name").alias("var2")).agg(
+        total(F.lit(1)).alias("_n"), total(x).alias("_x"), total(y).alias("_y"), total(x * y).alias("_xy"), total(x * x).alias("_xx"), total(y * y).alias("_yy"))
+
+    def spread(product: str, a: str, b: str) -> Column:
+        return (F.col("_n") * F.col(product) - F.col(a) * F.col(b)).cast("double")
+
+    sxx, syy = spread("_xx", "_x", "_x"), spread("_yy", "_y", "_y")
+    bounded = F.least(F.greatest(spread("_xy", "_x", "_y") / (F.sqrt(sxx) * F.sqrt(syy)), F.lit(-1.0)), F.lit(1.0))
+    r = F.when((sxx > 0) & (syy > 0), F.when(F.col("_i") == F.col("_j"), 1.0).otherwise(bounded))
+    return sums.select("_i", "_j", "var1", "var2", r.alias("r")).orderBy("_i", "_j").drop("_i", "_j")
 
 
 def top_correlations(clean: DataFrame, k: int = 10, variables: list[str] = CORRELATION_VARIABLES) -> DataFrame:

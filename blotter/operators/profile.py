@@ -15,6 +15,11 @@ from blotter.functions import columns as C
 AREA_NAMES = {"district": "districts", "ward": "wards", "community_area": "community_areas", "beat": "beats"}
 
 
+def _area_counts() -> list[Column]:
+    """How many codes of each kind of area occur. There are a few hundred at most, so sets of them stay small."""
+    return [F.size(F.collect_set(C.area_code(c))).alias(name) for c, name in AREA_NAMES.items()]
+
+
 def _pct_double(num: Column, den: Column, scale: int = 2) -> Column:
     return C.half_up_ratio(num, den, scale=scale).cast("double")
 
@@ -81,8 +86,7 @@ def top_values(df: DataFrame, col: str = "primary_type", k: int = 15) -> DataFra
 
 
 def geo_coverage(df: DataFrame) -> DataFrame:
-    aggs = [F.count_distinct(C.area_code(c)).alias(name) for c, name in AREA_NAMES.items()]
-    g = df.agg(*aggs, F.count("latitude").alias("with_latitude"), F.count(F.lit(1)).alias("_n"))
+    g = df.agg(*_area_counts(), F.count("latitude").alias("with_latitude"), F.count(F.lit(1)).alias("_n"))
     return g.select(
         *[F.col(n).cast("bigint") for n in ("districts", "wards", "community_areas", "beats")],
         "with_latitude", _pct_double(F.col("with_latitude"), F.col("_n")).alias("latitude_pct"),
@@ -140,7 +144,7 @@ def raw_data_check(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         F.min(ts).alias("earliest"), F.max(ts).alias("latest"),
         F.sort_array(F.collect_set(F.year(ts))).alias("years"),
-        *[F.count_distinct(C.area_code(c)).alias(name) for c, name in AREA_NAMES.items()],
+        *_area_counts(),
         F.count("latitude").alias("with_latitude"),
         F.count_if(F.col("arrest")).alias("arrests"),
         F.count_if(F.col("domestic")).alias("domestic"),

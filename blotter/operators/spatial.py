@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.graph import connected_components
-from blotter.session import checkpoint_dir
+from blotter.session import broadcast_if_small, checkpoint_dir
 
 NEIGHBOURS = [(di, dj) for di in range(-2, 3) for dj in range(-2, 3)]
 
@@ -165,15 +165,40 @@ def hotspot_noise(labelled: DataFrame) -> DataFrame:
     )
 
 
-def nearest_beat_assignment(geo: DataFrame, beats: DataFrame) -> DataFrame:
+BEAT_CELL = 0.01
+BEAT_CELLS_BROADCAST = 200_000
+
+
+def _beats_by_cell(cells: DataFrame, beats: DataFrame, side: float) -> DataFrame:
+    """``ci, cj, near``: for every grid cell the beats that are nearest to some point of it.
+
+    No point of a cell is farther from its nearest centre than ``reach``, the
+    least distance within which one centre has the whole cell. Only centres
+    with a part of the cell inside that reach can be nearest to a point of it.
+    """
+    centres = beats.where("centroid_lat IS NOT NULL AND centroid_lon IS NOT NULL").agg(
+        F.sort_array(F.collect_list(F.struct("beat", "centroid_lat", "centroid_lon"))).alias("_beats"))
+    lat, lon = (F.col("ci") + 0.5) * side, (F.col("cj") + 0.5) * side
+
+    def far(b: Column) -> Column:
+        return _dist(F.abs(lat - b["centroid_lat"]) + side / 2, F.abs(lon - b["centroid_lon"]) + side / 2, F.lit(0.0), F.lit(0.0))
+
+    def close(b: Column) -> Column:
+        return _dist(F.greatest(F.abs(lat - b["centroid_lat"]) - side / 2, F.lit(0.0)), F.greatest(F.abs(lon - b["centroid_lon"]) - side / 2, F.lit(0.0)), F.lit(0.0), F.lit(0.0))
+
+    reach = cells.crossJoin(F.broadcast(centres)).withColumn("_reach", F.array_min(F.transform("_beats", far)) + side * 1e-6)  # room for rounding
+    return reach.select("ci", "cj", F.filter("_beats", lambda b: close(b) <= F.col("_reach")).alias("near"))
+
+
+def nearest_beat_assignment(geo: DataFrame, beats: DataFrame, side: float = BEAT_CELL) -> DataFrame:
     """Nearest beat centre of every valid point (ties to the smaller beat) and agreement flag.
 
-    The beat list is a fixed-size reference table: it is folded into one
-    array row, broadcast, and each point scans it inside a native
-    ``aggregate`` expression, so no join partner grows with the data.
+    The list of beats is searched once per grid cell that holds points; a
+    point is then compared with the few beats near its cell. The cells are
+    bounded by the area covered, not by the number of incidents.
     """
-    arr = beats.agg(F.sort_array(F.collect_list(F.struct("beat", "centroid_lat", "centroid_lon"))).alias("_beats"))
-    x = geo.crossJoin(F.broadcast(arr))
+    points = geo.select("id", "beat", "latitude", "longitude", F.floor(F.col("latitude") / side).alias("ci"), F.floor(F.col("longitude") / side).alias("cj"))
+    near = broadcast_if_small(_beats_by_cell(points.select("ci", "cj").distinct(), beats, side), BEAT_CELLS_BROADCAST)
     init = F.struct(F.lit(None).cast("double").alias("d"), F.lit(None).cast("int").alias("b"))
 
     def step(acc: Column, b: Column) -> Column:
@@ -181,8 +206,7 @@ def nearest_beat_assignment(geo: DataFrame, beats: DataFrame) -> DataFrame:
         better = acc["d"].isNull() | (d < acc["d"])
         return F.when(better, F.struct(d.alias("d"), b["beat"].alias("b"))).otherwise(acc)
 
-    best = F.aggregate("_beats", init, step)
-    out = x.select("id", F.col("beat").alias("reported_beat"), best.alias("_best"))
+    out = points.join(near, ["ci", "cj"]).select("id", F.col("beat").alias("reported_beat"), F.aggregate("near", init, step).alias("_best"))
     return out.select(
         "id", "reported_beat", F.col("_best.b").alias("nearest_beat"), F.col("_best.d").alias("distance"),
         F.coalesce(F.col("reported_beat") == F.col("_best.b"), F.lit(False)).alias("agrees"),

@@ -64,6 +64,20 @@ def test_nearest_beat_matches_brute_force(spark):
     assert got == {1: (111, True), 2: (211, False), 3: (112, True)}  # point 1 is a tie, the smaller beat wins
 
 
+def test_each_cell_knows_every_beat_that_a_point_of_it_may_need(spark):
+    """Beats made up for the test: crowded in one corner, far apart elsewhere, two on one spot."""
+    rng = random.Random(5)
+    beats = [(100 + i, 1, 41.7 + rng.random() / (50 if i % 2 else 3), -87.8 + rng.random() / (50 if i % 2 else 3)) for i in range(60)]
+    beats += [(99, 1, *beats[3][2:]), (98, 1, None, None)]
+    spots = [(41.65 + rng.random() / 2, -87.85 + rng.random() / 2) for _ in range(400)] + [b[2:] for b in beats[:5]] + [(41.7, -87.8), (41.71, -87.79)]
+    points = spark.createDataFrame([(i, 0, *p) for i, p in enumerate(spots)], "id long, beat int, latitude double, longitude double")
+    frame = spark.createDataFrame(beats, "beat int, district int, centroid_lat double, centroid_lon double")
+    found = {r["id"]: (r["distance"], r["nearest_beat"]) for r in spatial.nearest_beat_assignment(points, frame).collect()}
+    assert found == {i: min((math.sqrt((p[0] - b[2]) ** 2 + (p[1] - b[3]) ** 2), b[0]) for b in beats if b[2]) for i, p in enumerate(spots)}
+    cells = points.selectExpr("floor(latitude / 0.01) ci", "floor(longitude / 0.01) cj").distinct()
+    assert spatial._beats_by_cell(cells, frame, 0.01).selectExpr("avg(size(near))").first()[0] < 8
+
+
 def test_near_repeat_pairs_match_brute_force(spark):
     rnd = random.Random(3)
     base = dt.datetime(2022, 1, 1)
