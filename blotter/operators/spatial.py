@@ -186,8 +186,10 @@ def _beats_by_cell(cells: DataFrame, beats: DataFrame, side: float) -> DataFrame
     def close(b: Column) -> Column:
         return _dist(F.greatest(F.abs(lat - b["centroid_lat"]) - side / 2, F.lit(0.0)), F.greatest(F.abs(lon - b["centroid_lon"]) - side / 2, F.lit(0.0)), F.lit(0.0), F.lit(0.0))
 
-    reach = cells.crossJoin(F.broadcast(centres)).withColumn("_reach", F.array_min(F.transform("_beats", far)) + side * 1e-6)  # room for rounding
-    return reach.select("ci", "cj", F.filter("_beats", lambda b: close(b) <= F.col("_reach")).alias("near"))
+    reach = F.array_min(F.transform("_beats", far)) + side * 1e-6  # room for rounding
+    # Passed on as an element, the reach is computed once per cell and not once per beat.
+    near = F.transform(F.array(reach), lambda r: F.filter("_beats", lambda b: close(b) <= r))[0]
+    return cells.crossJoin(F.broadcast(centres)).select("ci", "cj", near.alias("near"))
 
 
 def nearest_beat_assignment(geo: DataFrame, beats: DataFrame, side: float = BEAT_CELL) -> DataFrame:
