@@ -61,14 +61,16 @@ def label_counts(df: DataFrame, col: str = "primary_type") -> DataFrame:
     return df.groupBy(F.col(col).alias("_label")).agg(F.count(F.lit(1)).alias("_label_n"))
 
 
-def consolidate_rare(df: DataFrame, col: str = "primary_type", min_count: int = rules.RARE_TYPE_MIN_COUNT) -> DataFrame:
+def consolidate_rare(df: DataFrame, col: str = "primary_type", min_count: int = rules.RARE_TYPE_MIN_COUNT, counts: DataFrame | None = None) -> DataFrame:
     """Fold labels with fewer than ``min_count`` rows into 'Other Crimes'.
 
+    ``counts`` (as of ``label_counts``) states the rows of each label if ``df`` is only a part of them.
+
     The counts are a partial-then-final aggregate (one row per label); the
     join back is left to adaptive execution, which broadcasts the count table
     when its measured size is small and falls back to a shuffle join if not.
     """
-    counts = label_counts(df, col)
+    counts = label_counts(df, col) if counts is None else counts
     joined = df.join(counts, F.col(col).eqNullSafe(F.col("_label")), "left")
     return joined.withColumn(
         col, F.when(F.col("_label_n") < min_count, F.lit(rules.RARE_TYPE_LABEL)).otherwise(F.col(col))
@@ -108,7 +110,7 @@ def prepared_rows(raw: DataFrame) -> DataFrame:
     return fill_defaults(drop_missing_keys(parse_timestamps(drop_exact_duplicates(raw))))
 
 
-def clean_incidents(raw: DataFrame, min_count: int = rules.RARE_TYPE_MIN_COUNT, bbox: dict | None = None) -> DataFrame:
+def clean_incidents(raw: DataFrame, min_count: int = rules.RARE_TYPE_MIN_COUNT, bbox: dict | None = None, counts: DataFrame | None = None) -> DataFrame:
     """The whole cleaning job as one lazy plan, ending in the clean column order.
 
     ``date`` becomes the parsed zone-less timestamp and ``year`` the parsed
@@ -116,7 +118,7 @@ def clean_incidents(raw: DataFrame, min_count: int = rules.RARE_TYPE_MIN_COUNT,
     """
     df = prepared_rows(raw)
     df = normalize_labels(df)
-    df = consolidate_rare(df, min_count=min_count)
+    df = consolidate_rare(df, min_count=min_count, counts=counts)
     df = add_severity(df)
     df = flag_valid_coords(df, bbox)
     df = coerce_area_codes(df)

@@ -105,7 +105,10 @@ def crime_type_tuples(star_rows: DataFrame) -> DataFrame:
 
 def dim_crime_type(star_rows: DataFrame) -> DataFrame:
     """Distinct crime-type tuples numbered 1, 2, ... in natural order, with offense category."""
-    distinct = crime_type_tuples(star_rows).distinct()
+    return number_crime_types(crime_type_tuples(star_rows).distinct())
+
+
+def number_crime_types(distinct: DataFrame) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in CRIME_TYPE_NATURAL]
     keyed = distinct.withColumn("crime_type_key", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return keyed.select("crime_type_key", *CRIME_TYPE_NATURAL, C.offense_category("primary_type").alias("category"))
@@ -172,9 +175,11 @@ def _typed_rows(star_rows: DataFrame, dim_ct: DataFrame) -> DataFrame:
     return star_rows.join(lookup, cond, "left").drop("_lk_type", "_lk_desc")
 
 
-def build_star(star_rows: DataFrame, as_of: str = rules.DEFAULT_AS_OF) -> Star:
+def build_star(star_rows: DataFrame, as_of: str = rules.DEFAULT_AS_OF, crime_types: DataFrame | None = None) -> Star:
     """Build dimensions, facts, rejects and the report view from the star rows.
 
+    ``crime_types`` is the crime-type dimension to use if the rows are only a part of the warehouse.
+
     The report view is the fact joined to its four dimensions. Because every
     dimension attribute is a function of the star row's own values (the
     location key hashes them; the crime type is looked up once), the view is
@@ -184,7 +189,7 @@ def build_star(star_rows: DataFrame, as_of: str = rules.DEFAULT_AS_OF) -> Star:
     spark = star_rows.sparkSession
     d_date = dim_date(star_rows)
     d_time = dim_time(spark)
-    d_ct = dim_crime_type(star_rows)
+    d_ct = dim_crime_type(star_rows) if crime_types is None else crime_types
     d_loc = dim_location(star_rows)
 
     typed = _typed_rows(star_rows, d_ct)

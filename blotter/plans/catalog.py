@@ -32,6 +32,7 @@ from blotter.operators import star as star_ops
 from blotter.plans import incident_store
 from blotter.session import scratch_path, stored
 from blotter.sources import export_lines, files, tables, warehouse
+from blotter.sources.releases import Store
 
 
 # --- shared stages -----------------------------------------------------------------
@@ -689,13 +690,11 @@ def nightly_incident_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse, apply the change feed to the raw state, then refresh only changed fact years."""
-    root = _new_store(spark, "warehouse")
-    warehouse.write_star(star_schema(spark, data_dir), root)
-    new_raw = rev.apply_incident_revisions(raw_incidents(spark, data_dir), tables.read_revisions(spark, data_dir))
-    # The revised star rows feed several tables: write them once and read them back.
-    new_rows = stored(star_ops.load_window(clean_ops.dedupe_incident_versions(clean_ops.clean_incidents(new_raw))), "revised-star-rows")
-    return warehouse.refresh_star(star_ops.build_star(new_rows), root).select(*warehouse.REFRESH_COLUMNS)
+    """Load the warehouse, then carry the change feed into it; only facts that the changes affect are built again."""
+    root = _new_store(spark, "incidents")
+    incident_store.create(raw_incidents(spark, data_dir), root)
+    incident_store.update(spark, root, changes=tables.read_revisions(spark, data_dir))
+    return Store(spark, root).read("fact_incident").select(*warehouse.REFRESH_COLUMNS)
 
 
 # --- further planning views ----------------------------------------------------------

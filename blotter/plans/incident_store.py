@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.operators import clean, revisions, star
+from blotter.plans import star_changes
 from blotter.session import stored
 from blotter.sources import export_lines, warehouse
 from blotter.sources.releases import Release, Store
@@ -23,10 +24,22 @@ from blotter.sources.tables import RAW_COLUMNS
 REJECTS = ["file_name", "line_no", "reason", "line"]
 
 
-def star_of(incidents: DataFrame, as_of: str = rules.DEFAULT_AS_OF) -> star.Star:
-    """The star schema of raw incident rows; the star rows are written once for all tables built from them."""
+def _star_rows(incidents: DataFrame, as_of: str) -> DataFrame:
+    """The star rows of raw incident rows, written once for all tables built from them."""
     rows = clean.dedupe_incident_versions(clean.clean_incidents(incidents))
-    return star.build_star(stored(star.load_window(rows, as_of=as_of), "star-rows"), as_of=as_of)
+    return stored(star.load_window(rows, as_of=as_of), "star-rows")
+
+
+def star_of(incidents: DataFrame, as_of: str = rules.DEFAULT_AS_OF) -> star.Star:
+    """The star schema of raw incident rows."""
+    return star.build_star(_star_rows(incidents, as_of), as_of=as_of)
+
+
+def _load_warehouse(release: Release, incidents: DataFrame, as_of: str) -> None:
+    """Build all warehouse tables from all incidents, with the counts that later changes start from."""
+    rows = _star_rows(incidents, as_of)
+    star_changes.add_counts(release, incidents, rows)
+    warehouse.add_star(release, star.build_star(rows, as_of=as_of), as_of)
 
 
 def create(raw: DataFrame, root: str, as_of: str = rules.DEFAULT_AS_OF) -> Store:
@@ -34,7 +47,7 @@ def create(raw: DataFrame, root: str, as_of: str = rules.DEFAULT_AS_OF) -> Store
     release = Release(raw.sparkSession, root)
     incidents = release.write("incidents", revisions.merge_current(raw))
     release.write("export_rejects", raw.sparkSession.createDataFrame([], "file_name string, line_no int, reason string, line string"))
-    warehouse.add_star(release, star_of(incidents, as_of), as_of)
+    _load_warehouse(release, incidents, as_of)
     return release.publish()
 
 
@@ -51,7 +64,7 @@ def update(spark: SparkSession, root: str, lines: DataFrame | None = None, chang
 
     Exports come first, then the feed, each by its own rules of precedence.
     Only incidents named in either are merged and compared; the others are
-    copied without a shuffle. Invalid lines are kept with their reason. If
+    copied without a shuffle, and their facts are taken over. Invalid lines are kept with their reason. If
     nothing changes, no table is touched, so a rerun over the same input
     returns no rows.
     """
@@ -77,7 +90,10 @@ def update(spark: SparkSession, root: str, lines: DataFrame | None = None, chang
             release.keep(name)
     else:
         incidents = release.write("incidents", old.join(named, "id", "left_anti").select(*RAW_COLUMNS).unionByName(after))
-        warehouse.add_star(release, star_of(incidents, as_of), as_of)
+        if star_changes.can_follow(release.before, as_of):
+            warehouse.add_star(release, *star_changes.changed_star(release, found.select("id"), incidents, as_of))
+        else:
+            _load_warehouse(release, incidents, as_of)
     del release.tables["updated_incidents"]
     release.publish()
     return found

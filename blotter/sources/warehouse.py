@@ -47,19 +47,24 @@ def _fact_years(facts: DataFrame) -> dict[int, tuple]:
     return {r[0]: tuple(r)[1:] for r in found.collect()}  # bounded by the calendar
 
 
-def add_star(release: Release, star: so.Star, as_of: str = rules.DEFAULT_AS_OF) -> so.Star:
+def add_star(release: Release, star: so.Star, as_of: str = rules.DEFAULT_AS_OF, changed_years: list[int] | None = None) -> so.Star:
     """Add the star schema, its aggregate tables, the rejected rows and the newest incidents to a release, checked as stored.
 
     Facts are stored by year; years equal to those of the release before are taken over.
+    Name the ``changed_years`` if they are known; otherwise digests of all facts find them.
     """
     stored = [release.write(name, getattr(star, name)) for name in DIMENSIONS]
     if "fact_incident" in release.before:
-        old, new = _fact_years(release.before.read("fact_incident")), _fact_years(star.fact_incident)
-        years = [y for y in old.keys() | new.keys() if old.get(y) != new.get(y)]
+        years = changed_years
+        if years is None:
+            old, new = _fact_years(release.before.read("fact_incident")), _fact_years(star.fact_incident)
+            years = [y for y in old.keys() | new.keys() if old.get(y) != new.get(y)]
         facts = release.replace_parts("fact_incident", star.fact_incident.where(F.col("year").isin(years)), years)
     else:
         facts = release.write("fact_incident", star.fact_incident, by="year")
     written = so.Star(*stored, facts, release.write("rejected_facts", star.rejected), star.view)
+    if written.view is None:
+        written.view = so.star_view(written)
     _check(written)
     release.write("agg_crime_statistics", so.agg_crime_statistics(written, as_of))
     release.write("agg_hotspots", so.agg_hotspots(written, as_of))
