@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import columns as C
+from blotter.session import split_repeated
 from blotter.sources.tables import RAW_COLUMNS
 
 KINDS = ("update", "delete")
@@ -31,6 +32,7 @@ def merge_current(raw: DataFrame, exports: DataFrame | None = None) -> DataFrame
     Precedence: latest ``updated_on``; then export rows over stored rows, the
     later file, the higher line; then the greatest row text (nulls first).
     Exact duplicate stored rows count once, which a ``max`` does by nature.
+    Only ids with several rows are grouped.
     """
     base = raw.select(*RAW_COLUMNS).select(
         "*", F.lit(0).alias("_src"), F.lit(None).cast("string").alias("_file"), F.lit(None).cast("int").alias("_line")
@@ -43,8 +45,9 @@ def merge_current(raw: DataFrame, exports: DataFrame | None = None) -> DataFrame
         _update_ts().alias("_u"), F.col("_src"), F.col("_file"), F.col("_line"),
         C.row_text(RAW_COLUMNS).alias("_t"), F.struct(*RAW_COLUMNS).alias("_r"),
     )
-    best = cands.groupBy("id").agg(F.max(key).alias("_m"))
-    return best.select("_m._r.*")
+    single, repeated = split_repeated(cands)
+    best = repeated.groupBy("id").agg(F.max(key).alias("_m"))
+    return single.select(*RAW_COLUMNS).unionByName(best.select("_m._r.*"))
 
 
 def normalized_changes(revisions: DataFrame) -> DataFrame:
