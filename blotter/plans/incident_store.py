@@ -24,9 +24,10 @@ from blotter.sources.tables import RAW_COLUMNS
 REJECTS = ["file_name", "line_no", "reason", "line"]
 
 
-def _star_rows(incidents: DataFrame, as_of: str) -> DataFrame:
-    """The star rows of raw incident rows, written once for all tables built from them."""
-    rows = clean.dedupe_incident_versions(clean.clean_incidents(incidents))
+def _star_rows(incidents: DataFrame, as_of: str, unique: bool = False) -> DataFrame:
+    """The star rows of raw incident rows (``unique``: one per id), written once for all tables built from them."""
+    rows = clean.clean_incidents(incidents, unique=unique)
+    rows = rows if unique else clean.dedupe_incident_versions(rows)
     return stored(star.load_window(rows, as_of=as_of), "star-rows")
 
 
@@ -36,8 +37,8 @@ def star_of(incidents: DataFrame, as_of: str = rules.DEFAULT_AS_OF) -> star.Star
 
 
 def _load_warehouse(release: Release, incidents: DataFrame, as_of: str) -> None:
-    """Build all warehouse tables from all incidents, with the counts that later changes start from."""
-    rows = _star_rows(incidents, as_of)
+    """Build all warehouse tables from all incidents, one row per id, with the counts that later changes start from."""
+    rows = _star_rows(incidents, as_of, unique=True)
     star_changes.add_counts(release, incidents, rows)
     warehouse.add_star(release, star.build_star(rows, as_of=as_of), as_of)
 

@@ -27,12 +27,12 @@ SMALL_ROWS = 1_000_000
 
 
 def _types(incidents: DataFrame) -> DataFrame:
-    return clean.normalize_labels(clean.prepared_rows(incidents)).select("primary_type")
+    return clean.normalize_labels(clean.prepared_rows(incidents, unique=True)).select("primary_type")
 
 
 def _star_rows(incidents: DataFrame, type_counts: DataFrame, as_of: str) -> DataFrame:
     """Star rows of incidents with one row per id, folded by the given counts. Several tables are built from them, so they are written once."""
-    return star.load_window(stored(clean.clean_incidents(incidents, counts=type_counts.toDF("_label", "_label_n")), "changed-rows"), as_of=as_of)
+    return star.load_window(stored(clean.clean_incidents(incidents, counts=type_counts.toDF("_label", "_label_n"), unique=True), "changed-rows"), as_of=as_of)
 
 
 def _count(*signed: tuple[DataFrame, int]) -> DataFrame:
