@@ -8,8 +8,10 @@ micro-batch idempotently, so a restart (or a replayed batch) never loses or
 double-applies a change.
 
 The current-state table is partitioned by a hash bucket of the incident id. A
-micro-batch reads only the buckets of the ids it changes, merges them with its
-decisive changes and releases them in one step (see ``sources.releases``), so a
+micro-batch reads only the buckets of the ids it changes and merges these ids with its
+decisive changes. It adds the new state of the incidents that changed, and no
+others, to ``incident_updates``; readers take the newest state of each id. Each
+batch is released in one step (see ``sources.releases``), so a
 stop at any point leaves the table as it was before the batch.
 """
 
@@ -23,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import columns as C
 from blotter.operators import revisions as rev
+from blotter.session import broadcast_if_small, split_repeated
 from blotter.sources.releases import Release, Store
 from blotter.sources.tables import RAW_COLUMNS, REVISION_SCHEMA
 
 BUCKETS = 64
+SMALL_BATCH = 1_000_000
 STATE_COLUMNS = RAW_COLUMNS + ["_base_u", "_applied_at", "_applied_cid", "_deleted", "bucket"]
 CURRENT_COLUMNS = ["id"] + rev.CHANGED_COLUMNS + ["updated_on"]
 
@@ -49,9 +53,22 @@ def initialize_state(base: DataFrame, root: str, buckets: int = BUCKETS) -> None
     release.publish()
 
 
+def _states(store: Store) -> DataFrame:
+    """Every stored state: one of each incident and one more for each batch that changed it."""
+    first = store.read("incidents").select(*STATE_COLUMNS)
+    return first.unionByName(store.read("incident_updates")) if "incident_updates" in store else first
+
+
+def _newest(states: DataFrame) -> DataFrame:
+    """The state of each id to which the newest change was applied."""
+    best = states.groupBy("id").agg(F.max(F.struct("_applied_at", "_applied_cid", F.struct(*STATE_COLUMNS).alias("_r"))).alias("_m"))
+    return best.select("_m._r.*")
+
+
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """The maintained incidents: one row per id, deleted incidents left out."""
-    return Store(spark, root).read("incidents").where(~F.col("_deleted")).select(*CURRENT_COLUMNS)
+    single, repeated = split_repeated(_states(Store(spark, root)))
+    return single.unionByName(_newest(repeated)).where(~F.col("_deleted")).select(*CURRENT_COLUMNS)
 
 
 def _merge_batch(root: str, buckets: int):
@@ -62,16 +79,17 @@ def _merge_batch(root: str, buckets: int):
         if not touched:
             return
         release = Release(spark, root)
-        current = release.before.read("incidents").where(F.col("bucket").isin(touched))
+        ids = broadcast_if_small(ch.select("id").distinct(), SMALL_BATCH)
+        current = _newest(_states(release.before).where(F.col("bucket").isin(touched)).join(ids, "id", "left_semi"))
         cand = ch.join(current.select("id", "_base_u"), "id").where(F.col("_base_u").isNull() | (F.col("changed_at") > F.col("_base_u")))
         dec = cand.groupBy("id").agg(F.max(F.struct("changed_at", "change_id", "kind", *rev.CHANGED_COLUMNS)).alias("_c"))
-        x = current.join(dec, "id", "left")
-        newer = F.col("_c").isNotNull() & (
+        newer = (
             F.col("_applied_at").isNull()
             | (F.col("_c.changed_at") > F.col("_applied_at"))
             | ((F.col("_c.changed_at") == F.col("_applied_at")) & (F.col("_c.change_id") > F.col("_applied_cid")))
         )
-        upd = newer & (F.col("_c.kind") == "update")
+        x = current.join(dec, "id").where(newer)
+        upd = F.col("_c.kind") == "update"
         cols = []
         for c in RAW_COLUMNS:
             if c in rev.CHANGED_COLUMNS:
@@ -82,12 +100,12 @@ def _merge_batch(root: str, buckets: int):
                 cols.append(F.col(c))
         merged = x.select(
             *cols, "_base_u",
-            F.when(newer, F.col("_c.changed_at")).otherwise(F.col("_applied_at")).alias("_applied_at"),
-            F.when(newer, F.col("_c.change_id")).otherwise(F.col("_applied_cid")).alias("_applied_cid"),
-            F.when(newer, F.col("_c.kind") == "delete").otherwise(F.col("_deleted")).alias("_deleted"),
+            F.col("_c.changed_at").alias("_applied_at"), F.col("_c.change_id").alias("_applied_cid"),
+            (F.col("_c.kind") == "delete").alias("_deleted"),
             "bucket",
         )
-        release.replace_parts("incidents", merged.select(*STATE_COLUMNS), touched)
+        release.keep("incidents")
+        release.append("incident_updates", merged.select(*STATE_COLUMNS))
         release.publish()
 
     return merge
