@@ -68,3 +68,20 @@ def test_the_raw_file_check_writes_its_reports(spark, small_dir, tmp_path):
     catalog.data_check_job(spark, small_dir, str(tmp_path))
     sizes = {name: spark.read.option("header", True).csv(str(tmp_path / name)).count() for name in ("raw_data_check", "column_profile", "top_types", "preview")}
     assert sizes == {"raw_data_check": 1, "column_profile": 22, "top_types": 15, "preview": 5}
+
+
+def test_bundles_hold_every_training_row_and_stay_small(spark):
+    rows = spark.createDataFrame([(0.5, 1.0)] * 23 + [(0.5, 0.0)] * 2 + [(1.5, 0.0)], "z_hour double, label_index double")
+    found = clf.bundle_equal_rows(rows, ["z_hour", "label_index"], most=10).collect()
+    weights = {key: sorted(r["weight"] for r in found if (r["z_hour"], r["label_index"]) == key) for key in [(0.5, 1.0), (0.5, 0.0), (1.5, 0.0)]}
+    assert weights == {(0.5, 1.0): [2.0] * 1 + [3.0] * 7, (0.5, 0.0): [2.0], (1.5, 0.0): [1.0]}
+
+
+def test_a_forest_of_bundled_rows_keeps_small_groups_apart(spark, monkeypatch):
+    """Six equal rows are a single bundle, yet enough for a side of a split; four are not."""
+    one_tree = clf.forest
+    monkeypatch.setattr(clf, "FIT_ROWS", 20)
+    monkeypatch.setattr(clf, "forest", lambda features, seed: Pipeline(stages=[one_tree(features, seed).getStages()[0], one_tree(features, seed).getStages()[1].setNumTrees(1).setBootstrap(False)]))
+    for few, leaves in ((6, 2), (4, 1)):
+        rows = spark.createDataFrame([(0.0, 0.0)] * 200 + [(1.0, 1.0)] * few, "z_hour double, label_index double")
+        assert (clf.fit_forest(rows, ["hour"]).stages[-1].trees[0].numNodes + 1) // 2 == leaves
