@@ -48,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     x = x.withColumn("_f", F.when(well_formed, F.transform(fields, _unquote)))
 
     def fld(name: str) -> Column:
-        return F.col("_f")[RAW_COLUMNS.index(name)]
+        return F.get("_f", RAW_COLUMNS.index(name))
 
     def empty_or(c: Column, pattern: str) -> Column:
         return c.isNull() | (c == "") | c.rlike(pattern)
@@ -82,7 +82,7 @@ def _typed(f: Column, dtype) -> Column:
 def ingest_export_files(lines: DataFrame) -> DataFrame:
     """Valid export lines as typed incident rows with their file and line number."""
     x = parse_lines(lines).where(F.col("_reason").isNull())
-    cols = [_typed(F.col("_f")[i], field.dataType).alias(field.name) for i, field in enumerate(RAW_SCHEMA.fields)]
+    cols = [_typed(F.get("_f", i), field.dataType).alias(field.name) for i, field in enumerate(RAW_SCHEMA.fields)]
     return x.select("file_name", "line_no", *cols)
 
 
