@@ -3,9 +3,10 @@
 The store keeps what each incident now adds to the board: its district, date
 and flags, with the precedence of the row they come from. When a newer row of an
 incident arrives, the board gets the difference: the old contribution is taken
-off its cell and the new one added. Contributions and board are released in one
-step, so a batch counts once however often it is replayed, and neither batch
-size nor the order of arrival changes the board.
+off its cell and the new one added. A batch adds the contributions that changed,
+and no others, to ``contribution_updates``; the newest one of an incident counts.
+They are released in one step with the board, so a batch counts once however often
+it is replayed, and neither batch size nor the order of arrival changes the board.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import columns as C
 from blotter.operators.revisions import merge_current
+from blotter.session import broadcast_if_small
 from blotter.sources.export_lines import ingest_export_files
 from blotter.sources.releases import Release, Store
 
 BUCKETS = 64
+SMALL_BATCH = 1_000_000
 LINES = "file_name string, line_no int, line string"
 PRECEDENCE = ["updated", "exported", "file_name", "line_no"]
 CELL = ["district", "date"]
@@ -55,6 +58,12 @@ def initialize_board(raw: DataFrame, root: str, buckets: int = BUCKETS) -> None:
     release.publish()
 
 
+def _stored(store: Store) -> DataFrame:
+    """Every stored contribution: one of each incident and one more for each batch that changed it."""
+    first = store.read("contributions").select("id", "now", "bucket")
+    return first.unionByName(store.read("contribution_updates")) if "contribution_updates" in store else first
+
+
 def _correct(root: str, buckets: int):
     def correct(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
@@ -63,14 +72,17 @@ def _correct(root: str, buckets: int):
         touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]  # at most ``buckets`` values
         if touched:
             release = Release(spark, root)
-            stored = release.before.read("contributions").where(F.col("bucket").isin(touched))
-            best = stored.unionByName(arrived.select(*stored.columns)).groupBy("id", "bucket").agg(F.max("now").alias("now"))
-            after = release.replace_parts("contributions", best.select(*stored.columns), touched).where(F.col("bucket").isin(touched))
-            ids = arrived.select("id")
-            changes = _cells(stored.join(ids, "id", "left_semi"), -1).unionByName(_cells(after.join(ids, "id", "left_semi")))
+            ids = broadcast_if_small(arrived.select("id"), SMALL_BATCH)
+            known = _stored(release.before).where(F.col("bucket").isin(touched)).join(ids, "id", "left_semi")
+            both = known.withColumn("old", F.col("now")).unionByName(arrived, allowMissingColumns=True)
+            newer = both.groupBy("id", "bucket").agg(F.max("now").alias("now"), F.max("old").alias("old")).where(~F.col("now").eqNullSafe(F.col("old"))).persist()
+            release.keep("contributions")
+            release.append("contribution_updates", newer.select("id", "now", "bucket"))
+            changes = _cells(newer.select(F.col("old").alias("now")), -1).unionByName(_cells(newer))
             board = release.before.read("board").unionByName(changes).groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in COUNTS])
             release.write("board", board.where("incidents > 0"))
             release.publish()
+            newer.unpersist()
         arrived.unpersist()
 
     return correct
