@@ -31,6 +31,10 @@ LOCATION_NATURAL = [
     "location_category", "latitude", "longitude", "has_valid_coords",
 ]
 CRIME_TYPE_NATURAL = ["primary_type", "description", "severity_level", "fbi_code", "iucr"]
+#: What the warehouse reads of a clean row.
+ROW_COLUMNS = [
+    "id", "case_number", "date", "arrest", "domestic", "is_cleared", "is_high_severity", "block", *CRIME_TYPE_NATURAL, *LOCATION_NATURAL,
+]
 FACT_COLUMNS = [
     "incident_key", "incident_id", "case_number", "date_key", "time_key", "crime_type_key",
     "location_key", "is_arrested", "is_domestic", "is_cleared", "is_high_severity", "block",
@@ -242,8 +246,8 @@ def _with_calendar(df: DataFrame) -> DataFrame:
     })
 
 
-def star_view(star: Star) -> DataFrame:
-    """The report view of a stored warehouse: the fact joined to its four dimensions.
+def star_view(star: Star, places: bool = True) -> DataFrame:
+    """The report view of a stored warehouse: the fact joined to its four dimensions, or to all but the ``places``.
 
     Date, time and crime-type dimensions are bounded (load window, 24 hours,
     offense labels) and are broadcast; the location join is left to the
@@ -253,12 +257,8 @@ def star_view(star: Star) -> DataFrame:
     d = star.dim_date.select("date_key", "full_date", "month", "month_name", "quarter", "day_of_week", "day_name", "is_weekend")
     t = star.dim_time.select("time_key", "hour", "time_of_day", "shift_period")
     ct = star.dim_crime_type.select("crime_type_key", "primary_type", "severity_level", "category")
-    return (
-        f.join(F.broadcast(d), "date_key")
-        .join(F.broadcast(t), "time_key")
-        .join(F.broadcast(ct), "crime_type_key")
-        .join(star.dim_location, "location_key")
-    )
+    view = f.join(F.broadcast(d), "date_key").join(F.broadcast(t), "time_key").join(F.broadcast(ct), "crime_type_key")
+    return view.join(star.dim_location, "location_key") if places else view
 
 
 def rejected_facts(star: Star) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter import rules
 from blotter.operators import clean, revisions, star
 from blotter.plans import star_changes
-from blotter.session import stored
+from blotter.session import broadcast_if_small, stored
 from blotter.sources import export_lines, warehouse
 from blotter.sources.releases import Release, Store
 from blotter.sources.tables import RAW_COLUMNS
@@ -28,7 +28,7 @@ def _star_rows(incidents: DataFrame, as_of: str, unique: bool = False) -> DataFr
     """The star rows of raw incident rows (``unique``: one per id), written once for all tables built from them."""
     rows = clean.clean_incidents(incidents, unique=unique)
     rows = rows if unique else clean.dedupe_incident_versions(rows)
-    return stored(star.load_window(rows, as_of=as_of), "star-rows")
+    return stored(star.load_window(rows, as_of=as_of).select(*star.ROW_COLUMNS), "star-rows")
 
 
 def star_of(incidents: DataFrame, as_of: str = rules.DEFAULT_AS_OF) -> star.Star:
@@ -74,7 +74,8 @@ def update(spark: SparkSession, root: str, lines: DataFrame | None = None, chang
     exports = export_lines.ingest_export_files(lines) if lines is not None else None
     named = [rows.select("id") for rows in (exports, changes) if rows is not None]
     named = reduce(DataFrame.unionByName, named).distinct() if named else old.select("id").limit(0)
-    before = old.join(named, "id", "left_semi")
+    named = broadcast_if_small(named, star_changes.CHANGED_IDS)
+    before = stored(old.join(named, "id", "left_semi"), "named-incidents")
     after = revisions.merge_current(before, exports)
     if changes is not None:
         after = revisions.apply_incident_revisions(after, changes)

@@ -24,6 +24,9 @@ from blotter.session import broadcast_if_small, stored
 from blotter.sources.releases import Release, Store
 
 SMALL_ROWS = 1_000_000
+#: So many ids of changed incidents are sent to every executor at most (about 400 MB), so that the other incidents
+#: and their facts stay where they are; with more, both tables are joined with a shuffle.
+CHANGED_IDS = 8_000_000
 
 
 def _types(incidents: DataFrame) -> DataFrame:
@@ -32,7 +35,8 @@ def _types(incidents: DataFrame) -> DataFrame:
 
 def _star_rows(incidents: DataFrame, type_counts: DataFrame, as_of: str) -> DataFrame:
     """Star rows of incidents with one row per id, folded by the given counts. Several tables are built from them, so they are written once."""
-    return star.load_window(stored(clean.clean_incidents(incidents, counts=type_counts.toDF("_label", "_label_n"), unique=True), "changed-rows"), as_of=as_of)
+    rows = clean.clean_incidents(incidents, counts=type_counts.toDF("_label", "_label_n"), unique=True)
+    return stored(star.load_window(rows, as_of=as_of).select(*star.ROW_COLUMNS), "changed-rows")
 
 
 def _count(*signed: tuple[DataFrame, int]) -> DataFrame:
@@ -66,7 +70,7 @@ def _affected(ids: DataFrame, incidents: DataFrame, old: DataFrame, new: DataFra
     if not turned.isEmpty():
         of_type = incidents.select("id", C.title_case("primary_type").alias("primary_type")).join(turned, "primary_type", "left_semi")
         ids = ids.unionByName(of_type.select("id")).distinct()
-    return broadcast_if_small(ids, SMALL_ROWS)
+    return broadcast_if_small(ids, CHANGED_IDS)
 
 
 def changed_star(release: Release, ids: DataFrame, incidents: DataFrame, as_of: str) -> tuple[star.Star, str, list[int]]:
@@ -93,17 +97,16 @@ def changed_star(release: Release, ids: DataFrame, incidents: DataFrame, as_of:
     renumbered = renumbered.select(F.col("o.crime_type_key"), F.col("c.crime_type_key").alias("_number")).where("crime_type_key <> _number")
     renumbered = broadcast_if_small(renumbered, SMALL_ROWS)
 
-    facts, changed = before.read("fact_incident"), ids.select(F.col("id").cast("string").alias("incident_id"))
-    if ids.count() <= SMALL_ROWS:
-        changed = F.broadcast(changed)
-    years = facts.join(changed, "incident_id", "left_semi").select("year").union(fresh.fact_incident.select("year"))
+    facts = before.read("fact_incident")
+    changed = F.col("incident_id").cast("long") == F.col("id")  # numbers take less memory than text
+    years = facts.join(ids, changed, "left_semi").select("year").union(fresh.fact_incident.select("year"))
     years = years.union(facts.join(renumbered, "crime_type_key", "left_semi").select("year")).distinct()
-    others = facts.join(changed, "incident_id", "left_anti").join(renumbered, "crime_type_key", "left")
+    others = facts.join(ids, changed, "left_anti").join(renumbered, "crime_type_key", "left")
     others = others.withColumn("crime_type_key", F.coalesce("_number", "crime_type_key")).select(*star.FACT_COLUMNS)
 
     dates = before.read("dim_date").select(F.col("full_date").cast("timestamp_ntz").alias("date")).unionByName(rows.select("date"))
     places = before.read("dim_location")
     found = star.Star(
         star.dim_date(dates), fresh.dim_time, crime_types, places.unionByName(fresh.dim_location.join(places, "location_key", "left_anti")),
-        others.unionByName(fresh.fact_incident), before.read("rejected_facts").join(changed, "incident_id", "left_anti").unionByName(fresh.rejected), None)
+        others.unionByName(fresh.fact_incident), before.read("rejected_facts").join(ids, changed, "left_anti").unionByName(fresh.rejected), None)
     return found, as_of, [r["year"] for r in years.collect()]  # bounded by the calendar

@@ -88,7 +88,7 @@ class Release:
         """Store a table, in a folder per value of ``by`` if given, and return it as stored."""
         path = f"{self.folder}/{name}"
         writer = rows.write.partitionBy(by) if by else rows.write
-        writer.parquet(f"{self.root}/{path}")
+        writer.parquet(f"{self.root}/{path}", compression="zstd")
         parts = self._parts(path) if by else {"0": path}
         self.tables[name] = {"schema": rows.schema.json(), "by": by, "parts": parts}
         return _read(self.spark, self.root, self.tables[name])

@@ -63,9 +63,10 @@ def add_star(release: Release, star: so.Star, as_of: str = rules.DEFAULT_AS_OF,
     else:
         facts = release.write("fact_incident", star.fact_incident, by="year")
     written = so.Star(*stored, facts, release.write("rejected_facts", star.rejected), star.view)
-    if written.view is None:
-        written.view = so.star_view(written)
     _check(written)
+    if written.view is None:
+        # Every fact has a place, as just checked, and of that the aggregates need the key alone.
+        written.view = so.star_view(written, places=False)
     release.write("agg_crime_statistics", so.agg_crime_statistics(written, as_of))
     release.write("agg_hotspots", so.agg_hotspots(written, as_of))
     release.write("latest_incidents", so.latest_incidents(written))

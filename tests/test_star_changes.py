@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter import rules
 from blotter.plans import incident_store, star_changes
-from blotter.sources.releases import Store
+from blotter.sources.releases import Release, Store
 from tests.rows import raw_frame, raw_row
 from tests.test_releases import NIGHTS
 from tests.test_revisions import ch, changes
@@ -59,3 +59,19 @@ def test_another_load_day_needs_a_full_rebuild(spark, tmp_path):
     assert star_changes.can_follow(store, "2023-12-31 00:00:00") and not star_changes.can_follow(store, rules.DEFAULT_AS_OF)
     incident_store.update(spark, root, changes=changes(spark, [ch(1, 1, "delete", "2025-02-02T00:00:00")]))
     assert Store(spark, root).read("fact_incident").agg(F.count(F.lit(1))).first()[0] == 8
+
+
+def test_unchanged_incidents_and_facts_are_not_shuffled(spark, tmp_path, monkeypatch):
+    """Also where Spark itself takes the changed ids for too many to send to every executor."""
+    root = str(tmp_path / "store")
+    incident_store.create(raw_frame(spark, [raw_row(i, date=NIGHTS[i % 3]) for i in range(200)]), root)
+    plans = {}
+    write = Release.write
+    monkeypatch.setattr(Release, "write", lambda self, name, rows, by=None: plans.update({name: rows._jdf.queryExecution().toString()}) or write(self, name, rows, by))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        incident_store.update(spark, root, changes=changes(spark, [ch(1, 1, "delete", "2025-02-02T00:00:00")]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in ("incidents", "fact_incident"):
+        assert "BroadcastHashJoin" in plans[name] and "SortMergeJoin" not in plans[name], name
