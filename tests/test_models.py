@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
@@ -85,3 +86,17 @@ def test_a_forest_of_bundled_rows_keeps_small_groups_apart(spark, monkeypatch):
     for few, leaves in ((6, 2), (4, 1)):
         rows = spark.createDataFrame([(0.0, 0.0)] * 200 + [(1.0, 1.0)] * few, "z_hour double, label_index double")
         assert (clf.fit_forest(rows, ["hour"]).stages[-1].trees[0].numNodes + 1) // 2 == leaves
+
+
+def test_models_need_only_their_columns_of_the_clean_rows(spark, tmp_path, monkeypatch):
+    raw = raw_frame(spark, [raw_row(i, date=f"01/{1 + i % 28:02d}/2022 10:00:00 AM", lat=None if i % 9 == 0 else 41.8) for i in range(150)])
+    raw.unionByName(raw.limit(20)).write.parquet(str(tmp_path / "incident_reports.parquet"))
+    written, given = [], []
+    stage = catalog._stage
+    monkeypatch.setattr(catalog, "_stage", lambda s, d, name, *a: written.append(name) or stage(s, d, name, *a))
+    monkeypatch.setattr(clf, "train_and_predict", lambda rows, *_, **__: given.append(rows) or 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        catalog.feature_importance(spark, str(tmp_path))
+    assert "clean" not in written
+    whole = clean_incidents(raw).select(*given[0].columns)
+    assert given[0].count() == 150 and given[0].exceptAll(whole).isEmpty()
